@@ -17,6 +17,7 @@ SAMPLE_TIME_PATTERN = (
 _ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 _MICROS_PER_SECOND = 1_000_000
+HOUR_SECONDS = 3600
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 

@@ -15,14 +15,18 @@ from satpulse.functions.schema import METRIC_FIELDS
 from satpulse.functions.timecols import HOUR_SECONDS, floor_to, seconds_between, utc_date
 from satpulse.operators import marts
 
-_TIMED = F.col("ts").isNotNull()
-_KEYED = F.col("satellite_id").isNotNull()
+def _timed() -> Column:
+    return F.col("ts").isNotNull()
+
+
+def _keyed() -> Column:
+    return F.col("satellite_id").isNotNull()
 
 
 def _time_cells(canonical: DataFrame, seconds: int) -> DataFrame:
     """Per satellite and cell of ``seconds``: first and last ts, rows and distinct times."""
     return (
-        canonical.where(_TIMED & _KEYED)
+        canonical.where(_timed() & _keyed())
         .groupBy("satellite_id", floor_to(F.col("ts"), seconds).alias("cell"))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -86,7 +90,7 @@ def late_rows(arrivals: DataFrame, allowed_seconds: int = 3600, block_rows: int
     of ``block_rows`` consecutive rows, and a running maximum inside each
     block, so no window holds more than one block of one file and satellite.
     """
-    rows = arrivals.where(_TIMED & _KEYED).select(
+    rows = arrivals.where(_timed() & _keyed()).select(
         "source_file", "row_index", "satellite_id", "ts", F.floor(F.col("row_index") / block_rows).alias("block")
     )
     stream = ["source_file", "satellite_id"]
@@ -113,7 +117,7 @@ def latest_sample(canonical: DataFrame) -> DataFrame:
     """
     reading_cols = [F.col(f"metrics.{n}").alias(n) for n in METRIC_FIELDS]
     per_time = (
-        canonical.where(_TIMED)
+        canonical.where(_timed())
         .groupBy("satellite_id", "ts")
         .agg(F.count(F.lit(1)).alias("rows_at"), F.min(F.struct(*reading_cols, F.col("status"))).alias("best"))
     )
@@ -131,7 +135,7 @@ def hourly_metric_summary(canonical: DataFrame) -> DataFrame:
     """Samples, means of all five readings, lowest battery and highest temperature per hour."""
     m = {n: F.col(f"metrics.{n}") for n in METRIC_FIELDS}
     return (
-        canonical.where(_TIMED)
+        canonical.where(_timed())
         .groupBy("satellite_id", floor_to(F.col("ts"), HOUR_SECONDS).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("samples"),
@@ -150,7 +154,7 @@ def altitude_daily_summary(canonical: DataFrame) -> DataFrame:
     """Mean, max and min altitude and row count per satellite and UTC day."""
     alt = F.col("metrics.altitude_km")
     return (
-        canonical.where(_TIMED)
+        canonical.where(_timed())
         .groupBy("satellite_id", utc_date(F.col("ts")).alias("day"))
         .agg(
             F.avg(alt).alias("mean_altitude"),
@@ -169,7 +173,7 @@ def altitude_trend(canonical: DataFrame) -> DataFrame:
     """
     alt = F.col("metrics.altitude_km")
     days = F.unix_micros(F.col("ts")) / F.lit(86_400_000_000.0)
-    usable = canonical.where(_TIMED & _KEYED & alt.isNotNull() & ~F.isnan(alt))
+    usable = canonical.where(_timed() & _keyed() & alt.isNotNull() & ~F.isnan(alt))
     return usable.groupBy("satellite_id").agg(
         F.count(F.lit(1)).alias("samples"),
         F.regr_slope(alt, days).alias("slope_km_per_day"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satpulse.operators import approx, marts, rules, series, validation
+from satpulse.operators import approx, learning, marts, rules, series, validation
 from satpulse.operators.canonical import to_canonical
+from satpulse.plans.refresh import write_marts
 from satpulse.sources import tables
 
 
@@ -148,3 +149,43 @@ def anomaly_detection_history(spark: SparkSession, tables_dir: str, out_dir: str
     return rules.anomaly_report(
         tables.read_temperature_mart(spark, temperature_path), tables.read_speed_mart(spark, speed_path)
     )
+
+
+def satellite_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Behaviour groups of satellites from their reading profiles (k-means)."""
+    return learning.cluster_satellites(learning.satellite_profiles(_canonical(spark, tables_dir)), k=k)
+
+
+def warning_status_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the WARNING model on most satellites, save it, score the held-out ones."""
+    rows = learning.warning_training_rows(_canonical(spark, tables_dir)).checkpoint()
+    model = learning.train_warning_model(rows)
+    model.write().overwrite().save(f"{_out(spark, out_dir, 'warning-model')}/model")
+    return learning.score_warnings(model, rows)
+
+
+def metric_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-sample anomaly score from the joint readings."""
+    return learning.anomaly_scores(_canonical(spark, tables_dir))
+
+
+def telemetry_object_store_io(spark: SparkSession, tables_dir: str, out_uri: str | None = None) -> DataFrame:
+    """Read raw telemetry by URI and write the three marts to a URI.
+
+    Any Hadoop file system works (``s3a://bucket/raw``, ``hdfs://...``);
+    object-store credentials and endpoints come from the session's
+    ``spark.hadoop.fs.*`` settings.  Returns each mart's URI and row count.
+    """
+    raw_uri = _as_uri(_raw_path(tables_dir))
+    target = _as_uri(_out(spark, out_uri, "object-store"))
+    paths = write_marts(tables.read_raw(spark, raw_uri), target)
+    counts = [
+        spark.read.parquet(uri).select(F.lit(name).alias("mart"), F.lit(uri).alias("uri"))
+        for name, uri in paths.items()
+    ]
+    stacked = counts[0].unionByName(counts[1]).unionByName(counts[2])
+    return stacked.groupBy("mart", "uri").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _as_uri(path: str) -> str:
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"

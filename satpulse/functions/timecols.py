@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 # Accepted sample-time text: date, 'T' or one space, a time of day, an
 # optional fraction of up to 6 digits, then 'Z', a +HH:MM / -HH:MM offset,
-# or nothing.
-SAMPLE_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-)
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# or nothing.  Field ranges (month 13, hour 25, February 30th) are checked
+# by the cast that follows.
+SAMPLE_TIME_PATTERN = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?$"
+# White space stripped from both ends of sample-time text.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 
 _MICROS_PER_SECOND = 1_000_000
 HOUR_SECONDS = 3600
@@ -23,17 +23,20 @@ _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(_WHITE_SPACE))
 
 
 def parse_sample_time(text: Column) -> Column:
     """Parse sample-time text to an instant; anything else gives NULL.
 
     Text without a zone is read as UTC.  Impossible dates and times
-    (February 30th, hour 25) give NULL rather than an error.
+    (February 30th, hour 25) give NULL rather than an error.  Once the
+    pattern matched, a zone is present exactly when the text ends in ``Z``
+    or has a sign six characters from its end.
     """
     s = strip_ws(text)
-    zoned = F.when(s.rlike(_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    has_zone = s.endswith(F.lit("Z")) | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(SAMPLE_TIME_PATTERN), zoned).try_cast("timestamp")
 
 

@@ -102,6 +102,55 @@ def temperature_mart(canonical: DataFrame) -> DataFrame:
     return with_grad(first_reading_per_hour(canonical))
 
 
+def quarter_hour_state(canonical: DataFrame) -> DataFrame:
+    """One aggregate per satellite and 15-minute bucket that all three marts derive from.
+
+    Rows without a time form a NULL bucket, which only the altitude mart
+    uses.  The state holds altitude partial sums, the speed statistics and
+    the bucket's first temperature reading; it is a few percent of the raw
+    volume, so one scan of raw telemetry refreshes every mart.
+    """
+    alt = F.col("metrics.altitude_km")
+    speed = F.col("metrics.speed_km_s")
+    first = F.min(F.struct(F.col("ts"), F.col("metrics.temperature_c").alias("v")))
+    return canonical.groupBy("satellite_id", floor_to(F.col("ts"), QUARTER_HOUR).alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(alt).alias("altitude_sum"),
+        F.count(alt).alias("altitude_n"),
+        F.max(alt).alias("max_altitude"),
+        F.min(alt).alias("min_altitude"),
+        F.avg(speed).alias("avg_speed"),
+        F.max(speed).alias("max_speed"),
+        F.min(speed).alias("min_speed"),
+        first.alias("first"),
+    )
+
+
+def altitude_mart_from_state(state: DataFrame) -> DataFrame:
+    return state.groupBy("satellite_id").agg(
+        F.try_divide(F.sum("altitude_sum"), F.sum("altitude_n")).alias("mean_altitude"),
+        F.max("max_altitude").alias("max_altitude"),
+        F.min("min_altitude").alias("min_altitude"),
+        F.sum("records").alias("records"),
+    )
+
+
+def speed_mart_from_state(state: DataFrame) -> DataFrame:
+    timed = state.where(F.col("bucket_start").isNotNull())
+    return label_speed_buckets(timed.select("satellite_id", "bucket_start", "avg_speed", "max_speed", "min_speed"))
+
+
+def temperature_mart_from_state(state: DataFrame) -> DataFrame:
+    """Hourly first temperature and ``grad``: an hour's first reading is its quarters' earliest."""
+    hourly = (
+        state.where(F.col("bucket_start").isNotNull())
+        .groupBy("satellite_id", floor_to(F.col("bucket_start"), HOUR).alias("interval_60_min"))
+        .agg(F.min("first").alias("first"))
+        .select("satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"))
+    )
+    return with_grad(hourly)
+
+
 def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str]):
     cond = None
     for k in keys:

@@ -30,12 +30,17 @@ def _stored_marts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def write_marts(raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Compute the three marts from raw telemetry and overwrite them under ``out_dir``."""
-    canonical = to_canonical(raw)
+    """Compute the three marts from raw telemetry and overwrite them under ``out_dir``.
+
+    Raw telemetry is scanned and parsed once, into the quarter-hour state
+    that every mart derives from; the state is checkpointed so the three
+    mart writes do not rescan the raw table.
+    """
+    state = marts.quarter_hour_state(to_canonical(raw)).checkpoint()
     paths = {name: f"{out_dir}/{name}_mart" for name in ("altitude", "speed", "temperature")}
-    tables.overwrite(marts.altitude_mart(raw), paths["altitude"])
-    tables.overwrite(marts.speed_mart(canonical), paths["speed"])
-    tables.overwrite(marts.temperature_mart(canonical), paths["temperature"])
+    tables.overwrite(marts.altitude_mart_from_state(state), paths["altitude"])
+    tables.overwrite(marts.speed_mart_from_state(state), paths["speed"])
+    tables.overwrite(marts.temperature_mart_from_state(state), paths["temperature"])
     return paths
 
 

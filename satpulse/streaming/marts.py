@@ -37,40 +37,6 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def quarter_hour_state(canonical: DataFrame) -> DataFrame:
-    """Per satellite and 15-minute bucket: speed aggregates and the bucket's first temperature.
-
-    One stateful aggregation feeds both marts: the hour's first reading is
-    the earliest of its four quarter-hour first readings.
-    """
-    speed = F.col("metrics.speed_km_s")
-    first = F.min(F.struct(F.col("ts"), F.col("metrics.temperature_c").alias("v")))
-    return (
-        canonical.where(F.col("ts").isNotNull())
-        .groupBy("satellite_id", floor_to(F.col("ts"), marts.QUARTER_HOUR).alias("bucket_start"))
-        .agg(
-            F.avg(speed).alias("avg_speed"),
-            F.max(speed).alias("max_speed"),
-            F.min(speed).alias("min_speed"),
-            first.alias("first"),
-        )
-    )
-
-
-def speed_mart_from_state(state: DataFrame) -> DataFrame:
-    return marts.label_speed_buckets(state.select("satellite_id", "bucket_start", "avg_speed", "max_speed", "min_speed"))
-
-
-def temperature_mart_from_state(state: DataFrame) -> DataFrame:
-    """Hourly first temperature and ``grad`` from quarter-hour first readings."""
-    hourly = (
-        state.groupBy("satellite_id", floor_to(F.col("bucket_start"), HOUR_SECONDS).alias("interval_60_min"))
-        .agg(F.min("first").alias("first"))
-        .select("satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"))
-    )
-    return marts.with_grad(hourly)
-
-
 def start_speed_mart_stream(
     spark: SparkSession, source: str, mart_path: str, checkpoint: str, available_now: bool = True,
     files_per_batch: int | None = None,
@@ -120,14 +86,14 @@ def start_alerting_stream(
     written to ``out_dir/outbox/batch_id=<id>``; a replayed batch rewrites
     the same folder, so no message is published twice.
     """
-    state = quarter_hour_state(raw_stream(spark, source, files_per_batch))
+    state = marts.quarter_hour_state(raw_stream(spark, source, files_per_batch))
     speed_path, temperature_path = f"{out_dir}/speed_mart", f"{out_dir}/temperature_mart"
     rules_path, outbox = f"{out_dir}/rules", f"{out_dir}/outbox"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         frozen = batch.checkpoint()
-        tables.overwrite(speed_mart_from_state(frozen), speed_path)
-        tables.overwrite(temperature_mart_from_state(frozen), temperature_path)
+        tables.overwrite(marts.speed_mart_from_state(frozen), speed_path)
+        tables.overwrite(marts.temperature_mart_from_state(frozen), temperature_path)
         report = rules.anomaly_report(
             tables.read_temperature_mart(spark, temperature_path), tables.read_speed_mart(spark, speed_path), limits
         ).checkpoint()

@@ -41,10 +41,14 @@ def parse_sample_time(text: Column) -> Column:
 
 
 def floor_to(ts: Column, seconds: int) -> Column:
-    """Start of the UTC-aligned bucket of ``seconds`` that holds ``ts``."""
-    micros = F.unix_micros(ts)
-    step = F.lit(seconds * _MICROS_PER_SECOND)
-    return F.timestamp_micros(micros - F.pmod(micros, step))
+    """Start of the UTC-aligned bucket of ``seconds`` that holds ``ts``.
+
+    ``ts`` is referenced once, so an upstream parse is never duplicated and
+    nested-column pruning still reaches the scan.  The division is exact:
+    epoch microseconds stay far below 2**53.
+    """
+    step = seconds * _MICROS_PER_SECOND
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(float(step))) * F.lit(step))
 
 
 def utc_wall(ts: Column) -> Column:

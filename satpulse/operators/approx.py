@@ -20,10 +20,12 @@ def speed_quantiles(canonical: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     ``n / accuracy`` of the exact rank; sketches merge map-side.
     """
     speed = F.col("metrics.speed_km_s")
-    usable = canonical.where(F.col("ts").isNotNull() & speed.isNotNull() & ~F.isnan(speed))
-    grouped = usable.groupBy("satellite_id", utc_date(F.col("ts")).alias("day")).agg(
+    usable = canonical.where(F.col("ts").isNotNull() & speed.isNotNull() & ~F.isnan(speed)).select(
+        "satellite_id", utc_date(F.col("ts")).alias("day"), speed.alias("speed")
+    )
+    grouped = usable.groupBy("satellite_id", "day").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.percentile_approx(speed, [0.05, 0.5, 0.95], accuracy).alias("q"),
+        F.percentile_approx("speed", [0.05, 0.5, 0.95], accuracy).alias("q"),
     )
     return grouped.select(
         "satellite_id",
@@ -39,7 +41,8 @@ def active_satellites_hourly(canonical: DataFrame, rsd: float = DISTINCT_RSD) ->
     """Estimated distinct reporting satellites per UTC hour, with the exact row count."""
     return (
         canonical.where(F.col("ts").isNotNull())
-        .groupBy(floor_to(F.col("ts"), HOUR_SECONDS).alias("hour"))
+        .select("satellite_id", floor_to(F.col("ts"), HOUR_SECONDS).alias("hour"))
+        .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.approx_count_distinct("satellite_id", rsd).cast("double").alias("satellites_est"),

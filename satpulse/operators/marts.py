@@ -28,26 +28,26 @@ def altitude_mart(raw: DataFrame) -> DataFrame:
     Takes raw or canonical telemetry: rows with bad times still count.
     A plain hash aggregate, so a hot satellite is combined map-side.
     """
-    alt = F.col("metrics.altitude_km")
-    return raw.groupBy("satellite_id").agg(
-        F.avg(alt).alias("mean_altitude"),
-        F.max(alt).alias("max_altitude"),
-        F.min(alt).alias("min_altitude"),
+    rows = raw.select("satellite_id", F.col("metrics.altitude_km").alias("alt"))
+    return rows.groupBy("satellite_id").agg(
+        F.avg("alt").alias("mean_altitude"),
+        F.max("alt").alias("max_altitude"),
+        F.min("alt").alias("min_altitude"),
         F.count(F.lit(1)).alias("records"),
     )
 
 
 def speed_buckets(canonical: DataFrame, seconds: int = QUARTER_HOUR) -> DataFrame:
     """Speed statistics per satellite and bucket start (rows without ts left out)."""
-    speed = F.col("metrics.speed_km_s")
-    return (
-        canonical.where(F.col("ts").isNotNull())
-        .groupBy("satellite_id", floor_to(F.col("ts"), seconds).alias("bucket_start"))
-        .agg(
-            F.avg(speed).alias("avg_speed"),
-            F.max(speed).alias("max_speed"),
-            F.min(speed).alias("min_speed"),
-        )
+    rows = canonical.where(F.col("ts").isNotNull()).select(
+        "satellite_id",
+        floor_to(F.col("ts"), seconds).alias("bucket_start"),
+        F.col("metrics.speed_km_s").alias("speed"),
+    )
+    return rows.groupBy("satellite_id", "bucket_start").agg(
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").alias("max_speed"),
+        F.min("speed").alias("min_speed"),
     )
 
 
@@ -72,11 +72,17 @@ def first_reading_per_hour(canonical: DataFrame, value: str = "temperature_c") -
     Among rows tied on the earliest ts, the lowest value wins, NULL first and
     NaN last: exactly the order Spark gives ``min`` over a struct.
     """
-    first = F.min(F.struct(F.col("ts"), F.col(f"metrics.{value}").alias("v")))
+    leaves = canonical.where(F.col("ts").isNotNull()).select(
+        "satellite_id", "ts", F.col(f"metrics.{value}").alias("v")
+    )
+    rows = leaves.select(
+        "satellite_id",
+        floor_to(F.col("ts"), HOUR).alias("interval_60_min"),
+        F.struct("ts", "v").alias("reading"),
+    )
     return (
-        canonical.where(F.col("ts").isNotNull())
-        .groupBy("satellite_id", floor_to(F.col("ts"), HOUR).alias("interval_60_min"))
-        .agg(first.alias("first"))
+        rows.groupBy("satellite_id", "interval_60_min")
+        .agg(F.min("reading").alias("first"))
         .select("satellite_id", "interval_60_min", F.col("first.v").alias(value))
     )
 
@@ -110,19 +116,30 @@ def quarter_hour_state(canonical: DataFrame) -> DataFrame:
     the bucket's first temperature reading; it is a few percent of the raw
     volume, so one scan of raw telemetry refreshes every mart.
     """
-    alt = F.col("metrics.altitude_km")
-    speed = F.col("metrics.speed_km_s")
-    first = F.min(F.struct(F.col("ts"), F.col("metrics.temperature_c").alias("v")))
-    return canonical.groupBy("satellite_id", floor_to(F.col("ts"), QUARTER_HOUR).alias("bucket_start")).agg(
+    leaves = canonical.select(
+        "satellite_id",
+        "ts",
+        F.col("metrics.altitude_km").alias("alt"),
+        F.col("metrics.speed_km_s").alias("speed"),
+        F.col("metrics.temperature_c").alias("v"),
+    )
+    rows = leaves.select(
+        "satellite_id",
+        floor_to(F.col("ts"), QUARTER_HOUR).alias("bucket_start"),
+        "alt",
+        "speed",
+        F.struct("ts", "v").alias("reading"),
+    )
+    return rows.groupBy("satellite_id", "bucket_start").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(alt).alias("altitude_sum"),
-        F.count(alt).alias("altitude_n"),
-        F.max(alt).alias("max_altitude"),
-        F.min(alt).alias("min_altitude"),
-        F.avg(speed).alias("avg_speed"),
-        F.max(speed).alias("max_speed"),
-        F.min(speed).alias("min_speed"),
-        first.alias("first"),
+        F.sum("alt").alias("altitude_sum"),
+        F.count("alt").alias("altitude_n"),
+        F.max("alt").alias("max_altitude"),
+        F.min("alt").alias("min_altitude"),
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").alias("max_speed"),
+        F.min("speed").alias("min_speed"),
+        F.min("reading").alias("first"),
     )
 
 

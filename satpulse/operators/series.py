@@ -23,11 +23,17 @@ def _keyed() -> Column:
     return F.col("satellite_id").isNotNull()
 
 
+def _leaves() -> list[Column]:
+    """The five readings as top-level columns (NULL when metrics is NULL)."""
+    return [F.col(f"metrics.{n}").alias(n) for n in METRIC_FIELDS]
+
+
 def _time_cells(canonical: DataFrame, seconds: int) -> DataFrame:
     """Per satellite and cell of ``seconds``: first and last ts, rows and distinct times."""
     return (
         canonical.where(_timed() & _keyed())
-        .groupBy("satellite_id", floor_to(F.col("ts"), seconds).alias("cell"))
+        .select("satellite_id", "ts", floor_to(F.col("ts"), seconds).alias("cell"))
+        .groupBy("satellite_id", "cell")
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -115,11 +121,11 @@ def latest_sample(canonical: DataFrame) -> DataFrame:
     are aggregates, so a hot satellite is split across times before it is
     combined.
     """
-    reading_cols = [F.col(f"metrics.{n}").alias(n) for n in METRIC_FIELDS]
     per_time = (
         canonical.where(_timed())
+        .select("satellite_id", "ts", F.struct(*_leaves(), F.col("status")).alias("row"))
         .groupBy("satellite_id", "ts")
-        .agg(F.count(F.lit(1)).alias("rows_at"), F.min(F.struct(*reading_cols, F.col("status"))).alias("best"))
+        .agg(F.count(F.lit(1)).alias("rows_at"), F.min("row").alias("best"))
     )
     latest = per_time.groupBy("satellite_id").agg(F.max(F.struct("ts", "rows_at", "best")).alias("top"))
     return latest.select(
@@ -133,10 +139,11 @@ def latest_sample(canonical: DataFrame) -> DataFrame:
 
 def hourly_metric_summary(canonical: DataFrame) -> DataFrame:
     """Samples, means of all five readings, lowest battery and highest temperature per hour."""
-    m = {n: F.col(f"metrics.{n}") for n in METRIC_FIELDS}
+    m = {n: F.col(n) for n in METRIC_FIELDS}
     return (
         canonical.where(_timed())
-        .groupBy("satellite_id", floor_to(F.col("ts"), HOUR_SECONDS).alias("hour"))
+        .select("satellite_id", floor_to(F.col("ts"), HOUR_SECONDS).alias("hour"), *_leaves())
+        .groupBy("satellite_id", "hour")
         .agg(
             F.count(F.lit(1)).alias("samples"),
             F.avg(m["altitude_km"]).alias("avg_altitude"),
@@ -152,16 +159,14 @@ def hourly_metric_summary(canonical: DataFrame) -> DataFrame:
 
 def altitude_daily_summary(canonical: DataFrame) -> DataFrame:
     """Mean, max and min altitude and row count per satellite and UTC day."""
-    alt = F.col("metrics.altitude_km")
-    return (
-        canonical.where(_timed())
-        .groupBy("satellite_id", utc_date(F.col("ts")).alias("day"))
-        .agg(
-            F.avg(alt).alias("mean_altitude"),
-            F.max(alt).alias("max_altitude"),
-            F.min(alt).alias("min_altitude"),
-            F.count(F.lit(1)).alias("records"),
-        )
+    rows = canonical.where(_timed()).select(
+        "satellite_id", utc_date(F.col("ts")).alias("day"), F.col("metrics.altitude_km").alias("alt")
+    )
+    return rows.groupBy("satellite_id", "day").agg(
+        F.avg("alt").alias("mean_altitude"),
+        F.max("alt").alias("max_altitude"),
+        F.min("alt").alias("min_altitude"),
+        F.count(F.lit(1)).alias("records"),
     )
 
 
@@ -173,11 +178,13 @@ def altitude_trend(canonical: DataFrame) -> DataFrame:
     """
     alt = F.col("metrics.altitude_km")
     days = F.unix_micros(F.col("ts")) / F.lit(86_400_000_000.0)
-    usable = canonical.where(_timed() & _keyed() & alt.isNotNull() & ~F.isnan(alt))
+    usable = canonical.where(_timed() & _keyed() & alt.isNotNull() & ~F.isnan(alt)).select(
+        "satellite_id", alt.alias("alt"), days.alias("days")
+    )
     return usable.groupBy("satellite_id").agg(
         F.count(F.lit(1)).alias("samples"),
-        F.regr_slope(alt, days).alias("slope_km_per_day"),
-        F.avg(alt).alias("mean_altitude"),
+        F.regr_slope("alt", "days").alias("slope_km_per_day"),
+        F.avg("alt").alias("mean_altitude"),
     )
 
 

@@ -168,22 +168,24 @@ def temperature_mart_from_state(state: DataFrame) -> DataFrame:
     return with_grad(hourly)
 
 
-def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def upsert(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is absent from ``fresh``, plus every fresh row.
 
-    Keys compare NULL-safely, so a NULL satellite id is replaced like any other.
+    Both sides are tagged and unioned, and each key keeps its fresh row if it
+    has one: one shuffle by key, and ``fresh`` is computed once.  Keys
+    compare NULL-safely, so a NULL satellite id is replaced like any other.
+    Each key holds at most one stored and one fresh row, so the per-key
+    window is tiny.
     """
-    fresh_keys = fresh.select(*keys)
-    kept = stored.join(fresh_keys, _keys_equal(stored, fresh_keys, keys), "left_anti")
-    return kept.unionByName(fresh.select(*stored.columns))
+    tagged = stored.select(*stored.columns, F.lit(0).alias("_fresh")).unionByName(
+        fresh.select(*stored.columns, F.lit(1).alias("_fresh"))
+    )
+    newest = Window.partitionBy(*keys).orderBy(F.col("_fresh").desc())
+    return (
+        tagged.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") == 1)
+        .drop("_rank", "_fresh")
+    )
 
 
 def speed_mart_upsert(stored: DataFrame, canonical: DataFrame) -> DataFrame:

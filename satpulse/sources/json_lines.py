@@ -1,7 +1,7 @@
 """JSON-lines landings: validate each line and convert valid ones to telemetry.
 
 A landed line is identified by ``(source_file, line_no)``; rows repeating
-one (a file uploaded twice) are a single line.  A line is valid when, with
+one (a file uploaded twice) are a single line and are identical.  A line is valid when, with
 surrounding white space removed, it is one JSON object.  Readings may be
 JSON numbers or strings holding a number; anything unconvertible is NULL.
 """
@@ -29,9 +29,7 @@ LINE_RECORD = T.StructType(
 CANONICAL_LINE_COLUMNS = ["source_file", "line_no", "satellite_id", "ts", "metrics", "status"]
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); copies of a line are identical."""
-    return lines.dropDuplicates(["source_file", "line_no"])
+LINE_KEY = ["source_file", "line_no"]
 
 
 def line_reason(line: Column) -> Column:
@@ -42,12 +40,19 @@ def line_reason(line: Column) -> Column:
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their rejection reason (NULL when valid)."""
-    return distinct_lines(lines).select("source_file", "line_no", "line", line_reason(F.col("line")).alias("reason"))
+    """Landed lines with their rejection reason (NULL when valid).
+
+    Copies of a line are identical, so repeated keys are dropped only after
+    each line is converted: the shuffle then moves compact canonical rows
+    rather than the landed text.
+    """
+    return lines.select("source_file", "line_no", "line", line_reason(F.col("line")).alias("reason"))
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    """One row per rejected line: its file, number, original text and reason."""
+    rejected = tagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    return rejected.dropDuplicates(LINE_KEY)
 
 
 def _as_double(text: Column) -> Column:
@@ -62,7 +67,7 @@ def parse_valid_lines(tagged: DataFrame) -> DataFrame:
         F.col("r.metrics").isNotNull(),
         F.struct(*[_as_double(F.col(f"r.metrics.{n}")).alias(n) for n in METRIC_FIELDS]),
     )
-    return parsed.select(
+    converted = parsed.select(
         "source_file",
         "line_no",
         F.col("r.satellite_id").alias("satellite_id"),
@@ -70,3 +75,4 @@ def parse_valid_lines(tagged: DataFrame) -> DataFrame:
         metrics.alias("metrics"),
         F.col("r.status").alias("status"),
     )
+    return converted.dropDuplicates(LINE_KEY)

@@ -111,8 +111,8 @@ ANOMALY_THRESHOLD = 6.0
 SCORED_READINGS = ("altitude_km", "speed_km_s", "battery_voltage", "temperature_c")
 # Smallest spread, relative to the median, used as a reading's scale.
 _MIN_RELATIVE_SPREAD = 1e-3
-# Scale from median absolute deviation to a normal standard deviation.
-_MAD_TO_SIGMA = 1.4826
+# Interquartile range of a normal distribution, in standard deviations.
+_IQR_TO_SIGMA = 1.349
 
 
 def anomaly_scores(
@@ -120,41 +120,37 @@ def anomaly_scores(
 ) -> DataFrame:
     """Each sample's robust distance from its satellite's typical readings.
 
-    Per satellite and reading, the median and the median absolute deviation
-    come from mergeable percentile sketches.  A sample's score is the root
-    mean square of its readings' robust z-scores; NULL or NaN readings are
-    skipped, and a reading's scale is at least a thousandth of its median.
-    Satellites with fewer than ``min_samples`` samples have no baseline to
-    judge by, so their samples get a NULL score.  The per-satellite baseline is joined back to the samples;
-    adaptive execution broadcasts it when small and splits a hot satellite's
-    partition otherwise.
+    Per satellite and reading, the quartiles come from mergeable percentile
+    sketches in one aggregate; a reading's robust z-score is its distance
+    from the median over the interquartile range scaled to a normal standard
+    deviation (at least a thousandth of the median).  A sample's score is
+    the root mean square of its readings' z-scores; NULL or NaN readings are
+    skipped.  Satellites with fewer than ``min_samples`` samples have no
+    baseline to judge by, so their samples get a NULL score.  The
+    per-satellite baseline is joined back to the samples; adaptive execution
+    broadcasts it when small and splits a hot satellite's partition
+    otherwise.
     """
     rows = canonical.where(F.col("satellite_id").isNotNull() & F.col("metrics").isNotNull()).select(
         "satellite_id", "ts", *[_clean(n).alias(n) for n in METRIC_FIELDS]
     )
-    medians = rows.groupBy("satellite_id").agg(
+    baseline = rows.groupBy("satellite_id").agg(
         F.count(F.lit(1)).alias("baseline_samples"),
-        *[F.percentile_approx(n, 0.5, accuracy).alias(f"med_{n}") for n in SCORED_READINGS],
+        *[F.percentile_approx(n, [0.25, 0.5, 0.75], accuracy).alias(f"q_{n}") for n in SCORED_READINGS],
     )
-    with_med = rows.join(medians, "satellite_id")
-    spreads = with_med.groupBy("satellite_id").agg(
-        *[
-            F.percentile_approx(F.abs(F.col(n) - F.col(f"med_{n}")), 0.5, accuracy).alias(f"mad_{n}")
-            for n in SCORED_READINGS
-        ]
-    )
-    baseline = medians.join(spreads, "satellite_id")
     joined = rows.join(baseline, "satellite_id")
     squares, counts = [], []
     for n in SCORED_READINGS:
-        floor = F.abs(F.col(f"med_{n}")) * F.lit(_MIN_RELATIVE_SPREAD)
-        sigma = F.greatest(F.col(f"mad_{n}") * _MAD_TO_SIGMA, floor, F.lit(1e-9))
-        z = (F.col(n) - F.col(f"med_{n}")) / sigma
+        q = F.col(f"q_{n}")
+        median = q[1]
+        floor = F.abs(median) * F.lit(_MIN_RELATIVE_SPREAD)
+        sigma = F.greatest((q[2] - q[0]) / F.lit(_IQR_TO_SIGMA), floor, F.lit(1e-9))
+        z = (F.col(n) - median) / sigma
         squares.append(F.coalesce(z * z, F.lit(0.0)))
         counts.append(F.when(z.isNotNull(), 1).otherwise(0))
     total = squares[0]
-    for s in squares[1:]:
-        total = total + s
+    for sq in squares[1:]:
+        total = total + sq
     n_used = counts[0]
     for c in counts[1:]:
         n_used = n_used + c

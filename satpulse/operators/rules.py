@@ -54,14 +54,15 @@ REPORT_COLUMNS = [
 ]
 
 
-def latest_per_key(violations: DataFrame, order: list[Column], key: str = "satellite_id") -> DataFrame:
+def latest_per_key(violations: DataFrame, order: list[Column], keys: list[str] | None = None) -> DataFrame:
     """Keep each key's first row by ``order`` and number it 1.
 
     Planned as a window group limit, so each task keeps one row per
     satellite before the shuffle.
     """
+    keys = keys or ["satellite_id"]
     ranked = violations.withColumn(
-        "row_number", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int")
+        "row_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
     )
     return ranked.where(F.col("row_number") == 1)
 
@@ -109,29 +110,39 @@ def speed_out_of_band(speed: DataFrame, low: float = 7.4, high: float = 8.0) ->
     return latest_per_key(out, _latest_label())
 
 
-def _tag(df: DataFrame, rule: str) -> DataFrame:
-    return df.select(
-        F.lit(RULE_ORDER[rule]).cast("int").alias("rule_order"),
-        F.lit(rule).alias("rule"),
-        F.lit(DESCRIPTIONS[rule]).alias("description"),
-        *df.columns,
+def _temperature_rule_rows(temperature: DataFrame, limits: Limits) -> DataFrame:
+    """Each temperature-mart row once per temperature rule it breaks, tagged with the rule.
+
+    Both temperature rules read the mart in one scan; the disjunction of
+    their filters is pushed to the Parquet reader.
+    """
+    hot, rapid = _too_hot(limits.temperature), _rapid_change(limits.temperature_change)
+    fired = F.array(
+        F.when(hot, F.lit("high_temperature")), F.when(rapid, F.lit("rapid_temperature_change"))
     )
+    rows = temperature.select(*TEMPERATURE_COLUMNS).where(hot | rapid)
+    return rows.select(F.explode(fired).alias("rule"), *TEMPERATURE_COLUMNS).where(F.col("rule").isNotNull())
 
 
 def anomaly_report(temperature: DataFrame, speed: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Every fired rule's latest violating bucket per satellite, in one table.
 
     Columns of the other mart are NULL.  A rule that never fires has no row.
+    Each mart is scanned once.
     """
-    parts = [
-        _tag(high_temperature(temperature, limits.temperature), "high_temperature"),
-        _tag(rapid_temperature_change(temperature, limits.temperature_change), "rapid_temperature_change"),
-        _tag(speed_out_of_band(speed, limits.speed_low, limits.speed_high), "speed_out_of_band"),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part, allowMissingColumns=True)
-    return report.select(*REPORT_COLUMNS)
+    temperature_rules = latest_per_key(_temperature_rule_rows(temperature, limits), _latest_hour(), ["rule", "satellite_id"])
+    speed_rule = speed_out_of_band(speed, limits.speed_low, limits.speed_high).select(
+        F.lit("speed_out_of_band").alias("rule"), *SPEED_COLUMNS, "row_number"
+    )
+    report = temperature_rules.unionByName(speed_rule, allowMissingColumns=True)
+    order = F.create_map(*[x for rule, n in RULE_ORDER.items() for x in (F.lit(rule), F.lit(n))])
+    descriptions = F.create_map(*[x for rule, d in DESCRIPTIONS.items() for x in (F.lit(rule), F.lit(d))])
+    return report.select(
+        order[F.col("rule")].cast("int").alias("rule_order"),
+        "rule",
+        descriptions[F.col("rule")].alias("description"),
+        *REPORT_COLUMNS[3:],
+    )
 
 
 def rule_violations(temperature: DataFrame, speed: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -140,18 +151,11 @@ def rule_violations(temperature: DataFrame, speed: DataFrame, limits: Limits = L
     ``value`` is the reading that fired: the temperature, the change, or the
     speed extreme (min_speed when below the band, else max_speed).
     """
-    temp = temperature.select(*TEMPERATURE_COLUMNS)
-    hot = temp.where(_too_hot(limits.temperature)).select(
-        F.lit("high_temperature").alias("rule"),
-        "satellite_id",
-        F.col("interval_60_min").alias("bucket_start"),
-        F.col("temperature_c").alias("value"),
-    )
-    rapid = temp.where(_rapid_change(limits.temperature_change)).select(
-        F.lit("rapid_temperature_change").alias("rule"),
+    temperature_rows = _temperature_rule_rows(temperature, limits).select(
+        "rule",
         "satellite_id",
         F.col("interval_60_min").alias("bucket_start"),
-        F.col("grad").alias("value"),
+        F.when(F.col("rule") == "high_temperature", F.col("temperature_c")).otherwise(F.col("grad")).alias("value"),
     )
     band = speed.select(*SPEED_COLUMNS).where(_out_of_band(limits.speed_low, limits.speed_high)).select(
         F.lit("speed_out_of_band").alias("rule"),
@@ -161,7 +165,7 @@ def rule_violations(temperature: DataFrame, speed: DataFrame, limits: Limits = L
         .otherwise(F.col("max_speed"))
         .alias("value"),
     )
-    return hot.unionByName(rapid).unionByName(band)
+    return temperature_rows.unionByName(band)
 
 
 def violation_counts_daily(violations: DataFrame) -> DataFrame:

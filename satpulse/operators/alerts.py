@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from satpulse.functions.timecols import utc_text
-from satpulse.operators.rules import RULE_ORDER
 
 MIN_WIDTH = 12
 MESSAGE_COLUMNS = ["rule_order", "rule", "description", "data", "message"]
@@ -33,11 +32,6 @@ _SPEED_TABLE = [
     ("min_speed", "fixed6"),
     ("row_number", "int"),
 ]
-RULE_TABLES = {
-    "high_temperature": _TEMPERATURE_TABLE,
-    "rapid_temperature_change": _TEMPERATURE_TABLE,
-    "speed_out_of_band": _SPEED_TABLE,
-}
 
 
 def escape_html(text: Column) -> Column:
@@ -74,47 +68,63 @@ def cell_text(col: str, kind: str) -> Column:
     return F.coalesce(shown, F.lit("NULL"))
 
 
-def render_rule(rows: DataFrame, rule: str) -> DataFrame:
-    """One row ``(rule, data)`` holding the text table of one rule's rows.
+def _per_rule(speed: Column, temperature: Column) -> Column:
+    return F.when(F.col("rule") == F.lit("speed_out_of_band"), speed).otherwise(temperature)
 
-    The table has one line per satellite that fired, so its size follows
-    the fleet, not the telemetry volume.
+
+def alert_messages(report: DataFrame) -> DataFrame:
+    """One message per fired rule of an anomaly report; no row for a silent rule.
+
+    All rules render in one pass: each report row becomes an array of cell
+    texts, column widths come from one aggregate per rule and position (at
+    most a few dozen values, broadcast back), and one more aggregate gathers
+    each rule's lines in satellite order.  A rule's table has one line per
+    satellite that fired, so its size follows the fleet, not the telemetry
+    volume.
     """
-    table = RULE_TABLES[rule]
-    names = [name for name, _ in table]
-    cells = rows.where(F.col("rule") == F.lit(rule)).select(
-        "rule", "satellite_id", *[cell_text(name, kind).alias(f"c{i}") for i, (name, kind) in enumerate(table)]
+    cells = _per_rule(
+        F.array(*[cell_text(name, kind) for name, kind in _SPEED_TABLE]),
+        F.array(*[cell_text(name, kind) for name, kind in _TEMPERATURE_TABLE]),
+    )
+    names = _per_rule(
+        F.array(*[F.lit(name) for name, _ in _SPEED_TABLE]),
+        F.array(*[F.lit(name) for name, _ in _TEMPERATURE_TABLE]),
+    )
+    rows = report.select("rule_order", "rule", "description", "satellite_id", cells.alias("cells"), names.alias("names"))
+    longest = (
+        rows.select("rule", F.posexplode("cells").alias("pos", "cell"))
+        .groupBy("rule", "pos")
+        .agg(F.max(F.length("cell")).alias("longest"))
+        .groupBy("rule")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "longest"))).alias("longest"))
+    )
+    sized = rows.join(F.broadcast(longest), "rule").withColumn(
+        "widths",
+        F.transform(
+            "names",
+            lambda name, i: F.greatest(F.lit(MIN_WIDTH), F.length(name), F.col("longest")[i]["longest"]),
+        ),
+    )
+
+    def padded(values: str) -> Column:
+        return F.array_join(F.zip_with(values, "widths", lambda v, w: F.rpad(v, w, " ")), " ")
+
+    lines = sized.select(
+        "rule_order",
+        "rule",
+        "description",
+        padded("names").alias("header"),
+        F.struct("satellite_id", padded("cells").alias("line")).alias("row"),
     )
-    width_aggs = [
-        F.greatest(F.lit(max(MIN_WIDTH, len(name))), F.max(F.length(f"c{i}"))).alias(f"w{i}")
-        for i, name in enumerate(names)
-    ]
-    # One width row per rule (at most three rows), joined back to the cells.
-    widths = cells.groupBy("rule").agg(*width_aggs)
-    padded = cells.join(F.broadcast(widths), "rule")
-    line = F.concat_ws(" ", *[F.rpad(F.col(f"c{i}"), F.col(f"w{i}"), " ") for i in range(len(names))])
-    header = F.concat_ws(" ", *[F.rpad(F.lit(n), F.col(f"w{i}"), " ") for i, n in enumerate(names)])
-    lines = padded.select("rule", header.alias("header"), F.struct("satellite_id", line.alias("line")).alias("row"))
-    gathered = lines.groupBy("rule").agg(
+    gathered = lines.groupBy("rule_order", "rule", "description").agg(
         F.first("header").alias("header"), F.sort_array(F.collect_list("row")).alias("rows")
     )
     body = F.array_join(F.transform(F.col("rows"), lambda r: r["line"]), "\n")
     data = F.concat_ws("\n", F.lit("<pre>"), F.col("header"), body, F.lit("</pre>"))
-    return gathered.select("rule", data.alias("data"))
-
-
-def alert_messages(report: DataFrame) -> DataFrame:
-    """One message per fired rule of an anomaly report; no row for a silent rule."""
-    rendered = None
-    for rule in RULE_ORDER:
-        part = render_rule(report, rule)
-        rendered = part if rendered is None else rendered.unionByName(part)
-    descriptions = report.select("rule_order", "rule", "description").dropDuplicates(["rule"])
-    joined = rendered.join(descriptions, "rule")
-    return joined.select(
+    return gathered.select(
         "rule_order",
         "rule",
         "description",
-        "data",
-        F.concat_ws("\n", F.col("description"), F.col("data")).alias("message"),
+        data.alias("data"),
+        F.concat_ws("\n", F.col("description"), data).alias("message"),
     )

@@ -8,6 +8,7 @@ given) and returns its result read back from what it wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +73,18 @@ def telemetry_json_export(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def _load_lines(spark: SparkSession, tables_dir: str, base: str) -> tuple[str, str]:
-    tagged = json_lines.tag_lines(_lines(spark, tables_dir))
+    """Validate and parse each landed line once, then write both outputs from it.
+
+    The tagged lines are persisted, not checkpointed: a lost executor's
+    blocks are recomputed from the landing.
+    """
+    tagged = json_lines.tag_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     canonical_path, rejects_path = f"{base}/telemetry", f"{base}/rejects"
-    tables.overwrite(json_lines.parse_valid_lines(tagged), canonical_path)
-    tables.overwrite(json_lines.rejected_lines(tagged), rejects_path)
+    try:
+        tables.overwrite(json_lines.parse_valid_lines(tagged), canonical_path)
+        tables.overwrite(json_lines.rejected_lines(tagged), rejects_path)
+    finally:
+        tagged.unpersist()
     return canonical_path, rejects_path
 
 

@@ -40,13 +40,15 @@ def line_reason(line: Column) -> Column:
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:
-    """Landed lines with their rejection reason (NULL when valid).
+    """Landed lines with their rejection reason (NULL when valid) and parsed record ``r``.
 
     Copies of a line are identical, so repeated keys are dropped only after
     each line is converted: the shuffle then moves compact canonical rows
     rather than the landed text.
     """
-    return lines.select("source_file", "line_no", "line", line_reason(F.col("line")).alias("reason"))
+    reason = line_reason(F.col("line"))
+    record = F.when(reason.isNull(), F.from_json(strip_ws(F.col("line")), LINE_RECORD))
+    return lines.select("source_file", "line_no", "line", reason.alias("reason"), record.alias("r"))
 
 
 def rejected_lines(tagged: DataFrame) -> DataFrame:
@@ -61,8 +63,7 @@ def _as_double(text: Column) -> Column:
 
 def parse_valid_lines(tagged: DataFrame) -> DataFrame:
     """Canonical telemetry of the valid lines, keyed by file and line number."""
-    record = F.from_json(strip_ws(F.col("line")), LINE_RECORD)
-    parsed = tagged.where(F.col("reason").isNull()).select("source_file", "line_no", record.alias("r"))
+    parsed = tagged.where(F.col("reason").isNull()).select("source_file", "line_no", "r")
     metrics = F.when(
         F.col("r.metrics").isNotNull(),
         F.struct(*[_as_double(F.col(f"r.metrics.{n}")).alias(n) for n in METRIC_FIELDS]),

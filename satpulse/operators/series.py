@@ -219,3 +219,26 @@ def temperature_rate_per_hour(canonical: DataFrame) -> DataFrame:
         hours.alias("hours_since_previous"),
         F.round(change / hours, 2).alias("rate_per_hour"),
     )
+
+
+def battery_health_daily(canonical: DataFrame, sag_volts: float = 15.0) -> DataFrame:
+    """Daily power health per satellite: voltage statistics, sag samples and WARNING share.
+
+    A sag sample has a battery voltage below ``sag_volts``; NaN and NULL
+    voltages are not counted as readings.
+    """
+    volts = F.col("metrics.battery_voltage")
+    rows = canonical.where(_timed()).select(
+        "satellite_id",
+        utc_date(F.col("ts")).alias("day"),
+        F.when(~F.isnan(volts), volts).alias("volts"),
+        (F.col("status") == "WARNING").alias("warning"),
+    )
+    return rows.groupBy("satellite_id", "day").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("volts").alias("voltage_readings"),
+        F.min("volts").alias("min_voltage"),
+        F.avg("volts").alias("mean_voltage"),
+        F.count(F.when(F.col("volts") < F.lit(sag_volts), 1)).alias("sag_samples"),
+        F.avg(F.col("warning").cast("double")).alias("warning_share"),
+    )

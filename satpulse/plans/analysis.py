@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from satpulse.operators import approx, learning, marts, rules, series, validation
 from satpulse.operators.canonical import to_canonical
 from satpulse.plans.refresh import write_marts
-from satpulse.sources import tables
+from satpulse.sources import json_lines, tables
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -189,3 +189,14 @@ def telemetry_object_store_io(spark: SparkSession, tables_dir: str, out_uri: str
 
 def _as_uri(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
+def battery_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily battery voltage statistics, sag samples and WARNING share per satellite."""
+    return series.battery_health_daily(_canonical(spark, tables_dir))
+
+
+def ground_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, files and satellites heard per ground station and UTC day, from the JSON landing."""
+    lines = tables.read_lines(spark, tables.table_path(tables_dir, tables.LINES_TABLE))
+    return json_lines.station_coverage_daily(json_lines.parse_valid_lines(json_lines.tag_lines(lines)))

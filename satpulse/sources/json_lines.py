@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from satpulse.functions.schema import METRIC_FIELDS
-from satpulse.functions.timecols import parse_sample_time, strip_ws
+from satpulse.functions.timecols import parse_sample_time, strip_ws, utc_date
 
 # Record layout read from each line.  Readings are read as text so that a
 # number sent as a string ("55.1") converts like a number.
@@ -77,3 +77,27 @@ def parse_valid_lines(tagged: DataFrame) -> DataFrame:
         F.col("r.status").alias("status"),
     )
     return converted.dropDuplicates(LINE_KEY)
+
+
+def ground_station(source_file: Column) -> Column:
+    """Ground station of a landed file: the name part before the first dash (``gs2`` in ``.../gs2-0000123.jsonl``)."""
+    return F.regexp_extract(source_file, r"([^/]+)-[^/]*$", 1)
+
+
+def station_coverage_daily(loaded: DataFrame) -> DataFrame:
+    """Per ground station and UTC day of the samples: lines loaded, files and satellites heard.
+
+    Distinct satellites and files are exact counts; both are small per
+    station and day, and the aggregation combines map-side.
+    """
+    rows = loaded.where(F.col("ts").isNotNull()).select(
+        ground_station(F.col("source_file")).alias("station"),
+        utc_date(F.col("ts")).alias("day"),
+        "source_file",
+        "satellite_id",
+    )
+    return rows.groupBy("station", "day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("source_file").alias("files"),
+        F.count_distinct("satellite_id").alias("satellites"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from satpulse.operators import marts
 from satpulse.sources import tables
 from satpulse.streaming import json_ingest
 from satpulse.streaming import marts as stream_marts
@@ -33,7 +34,7 @@ def speed_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
         spark, landed(tables_dir, tables.RAW_TABLE), f"{base}/speed_mart", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return tables.read_speed_mart(spark, f"{base}/speed_mart")
+    return stream_marts.read_mart(spark, f"{base}/speed_mart", marts.SPEED_COLUMNS)
 
 
 def temperature_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def temperature_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         spark, landed(tables_dir, tables.RAW_TABLE), f"{base}/temperature_mart", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return tables.read_temperature_mart(spark, f"{base}/temperature_mart")
+    return stream_marts.read_mart(spark, f"{base}/temperature_mart", marts.TEMPERATURE_COLUMNS)
 
 
 def anomaly_alerting_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,33 +2,42 @@
 
 Raw telemetry files are read as a file stream with the declared raw
 schema.  Spark's state store keeps each bucket's running aggregate, so a
-late row simply updates its bucket when it arrives; progress and state
-live in the query's checkpoint, so a stopped and restarted job neither
-loses nor double-counts a row.  After every micro-batch the mart table is
-rewritten from the aggregate state (``complete`` output), which makes the
-write idempotent when Spark replays a batch after a failure.
+late row simply updates its bucket when it arrives; progress and state live
+in the query's checkpoint, so a stopped and restarted job neither loses nor
+double-counts a row.
+
+Every row is stamped with its micro-batch time (``current_timestamp()`` is
+fixed per micro-batch and reused when Spark replays one), and each bucket's
+state keeps its latest stamp.  After a batch, only the mart's day
+partitions holding a bucket that changed in that batch are rewritten, from
+the full aggregate state.  A replayed batch rewrites the same days from the
+same state, which also repairs a write that failed half-way.  Marts are
+stored partitioned by ``day``, the UTC date of the bucket start.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from satpulse.functions import schema
-from satpulse.functions.timecols import HOUR_SECONDS, bucket_label, floor_to
+from satpulse.functions.timecols import HOUR_SECONDS, bucket_label, floor_to, utc_date
 from satpulse.operators import alerts, marts, rules
 from satpulse.operators.canonical import to_canonical
 from satpulse.sources import tables
 
+STAMP = "last_batch"
+
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Canonical telemetry from raw Parquet files arriving under ``source`` (a folder or glob)."""
+    """Canonical telemetry from raw Parquet files arriving under ``source`` (a folder or glob),
+    each row stamped with its micro-batch time."""
     reader = spark.readStream.schema(schema.RAW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return to_canonical(reader.parquet(source))
+    return to_canonical(reader.parquet(source)).withColumn("stamp", F.current_timestamp())
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -37,15 +46,146 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def newest_stamp(state: DataFrame):
+    """The newest micro-batch stamp in the state: one scalar from one aggregate."""
+    return state.agg(F.max(STAMP)).first()[0]
+
+
+def write_changed_days(rows: DataFrame, path: str) -> None:
+    """Overwrite the day partitions of ``path`` holding a row flagged ``_changed``.
+
+    ``rows`` is the whole mart with ``day`` and ``_changed`` columns.  The
+    changed days are bounded by the calendar span, so they are broadcast.
+    """
+    days = rows.where(F.col("_changed")).select("day").distinct()
+    touched = rows.join(F.broadcast(days), "day", "left_semi").drop("_changed")
+    touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A day-partitioned mart with its own columns only."""
+    return spark.read.parquet(path).select(*columns)
+
+
+def speed_state(canonical: DataFrame) -> DataFrame:
+    """Speed aggregates per satellite and 15-minute bucket, with the bucket's latest stamp."""
+    rows = canonical.where(F.col("ts").isNotNull()).select(
+        "satellite_id",
+        floor_to(F.col("ts"), marts.QUARTER_HOUR).alias("bucket_start"),
+        F.col("metrics.speed_km_s").alias("speed"),
+        "stamp",
+    )
+    return rows.groupBy("satellite_id", "bucket_start").agg(
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").alias("max_speed"),
+        F.min("speed").alias("min_speed"),
+        F.max("stamp").alias(STAMP),
+    )
+
+
+def hourly_state(canonical: DataFrame) -> DataFrame:
+    """First temperature reading per satellite and hour, with the hour's latest stamp."""
+    rows = canonical.where(F.col("ts").isNotNull()).select(
+        "satellite_id", "ts", F.col("metrics.temperature_c").alias("v"), "stamp"
+    )
+    keyed = rows.select(
+        "satellite_id",
+        floor_to(F.col("ts"), HOUR_SECONDS).alias("interval_60_min"),
+        F.struct("ts", "v").alias("reading"),
+        "stamp",
+    )
+    return keyed.groupBy("satellite_id", "interval_60_min").agg(
+        F.min("reading").alias("first"), F.max("stamp").alias(STAMP)
+    )
+
+
+def quarter_state(canonical: DataFrame) -> DataFrame:
+    """Speed aggregates and first temperature per satellite and 15-minute bucket, stamped.
+
+    One stateful aggregation feeds both marts: an hour's first reading is
+    the earliest of its quarters' first readings.
+    """
+    rows = canonical.where(F.col("ts").isNotNull()).select(
+        "satellite_id", "ts", F.col("metrics.speed_km_s").alias("speed"),
+        F.col("metrics.temperature_c").alias("v"), "stamp",
+    )
+    keyed = rows.select(
+        "satellite_id",
+        floor_to(F.col("ts"), marts.QUARTER_HOUR).alias("bucket_start"),
+        "speed",
+        F.struct("ts", "v").alias("reading"),
+        "stamp",
+    )
+    return keyed.groupBy("satellite_id", "bucket_start").agg(
+        F.avg("speed").alias("avg_speed"),
+        F.max("speed").alias("max_speed"),
+        F.min("speed").alias("min_speed"),
+        F.min("reading").alias("first"),
+        F.max("stamp").alias(STAMP),
+    )
+
+
+def speed_rows(state: DataFrame, newest) -> DataFrame:
+    """Speed mart rows from speed state, with ``day`` and the ``_changed`` flag."""
+    return state.select(
+        "satellite_id",
+        bucket_label(F.col("bucket_start"), marts.QUARTER_HOUR).alias("interval"),
+        "avg_speed",
+        "max_speed",
+        "min_speed",
+        utc_date(F.col("bucket_start")).alias("day"),
+        (F.col(STAMP) == F.lit(newest)).alias("_changed"),
+    )
+
+
+def temperature_rows(hourly: DataFrame, newest) -> DataFrame:
+    """Temperature mart rows from hourly state, with ``day`` and the ``_changed`` flag.
+
+    An hour is changed when its first reading may have changed, or when the
+    satellite's previous hour did (its ``grad`` depends on it).  Hourly rows
+    per satellite are bounded by elapsed time, so the window stays small.
+    """
+    by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min")
+    changed = F.col(STAMP) == F.lit(newest)
+    marked = hourly.select(
+        "satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"), changed.alias("changed")
+    )
+    return marked.select(
+        "satellite_id",
+        "interval_60_min",
+        "temperature_c",
+        F.round(F.col("temperature_c") - F.lag("temperature_c").over(by_sat), 2).alias("grad"),
+        utc_date(F.col("interval_60_min")).alias("day"),
+        (F.col("changed") | F.coalesce(F.lag("changed").over(by_sat), F.lit(False))).alias("_changed"),
+    )
+
+
+def hourly_from_quarters(state: DataFrame) -> DataFrame:
+    return state.groupBy("satellite_id", floor_to(F.col("bucket_start"), HOUR_SECONDS).alias("interval_60_min")).agg(
+        F.min("first").alias("first"), F.max(STAMP).alias(STAMP)
+    )
+
+
+def _with_state(batch: DataFrame, work) -> None:
+    """Run ``work(state, newest)`` on a micro-batch's aggregate state.
+
+    Each use of the state reads it from the state store again, which costs
+    a scan of the state, not of the raw input.
+    """
+    newest = newest_stamp(batch)
+    if newest is not None:
+        work(batch, newest)
+
+
 def start_speed_mart_stream(
     spark: SparkSession, source: str, mart_path: str, checkpoint: str, available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Keep the speed mart at ``mart_path`` equal to the refresh over all rows seen."""
-    state = marts.speed_buckets(raw_stream(spark, source, files_per_batch))
+    """Keep the day-partitioned speed mart at ``mart_path`` equal to the refresh over all rows seen."""
+    state = speed_state(raw_stream(spark, source, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.overwrite(marts.label_speed_buckets(batch), mart_path)
+        _with_state(batch, lambda s, newest: write_changed_days(speed_rows(s, newest), mart_path))
 
     return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
@@ -57,20 +197,12 @@ def start_temperature_mart_stream(
     """Keep the hourly temperature mart equal to the refresh over all rows seen.
 
     A late row that becomes its hour's first sample changes that hour and
-    the next hour's ``grad``; the mart is recomputed from the hourly state
-    after each batch, so every affected successor is updated.
+    the satellite's next hour (its ``grad``); both days are rewritten.
     """
-    first = F.min(F.struct(F.col("ts"), F.col("metrics.temperature_c").alias("v")))
-    canonical = raw_stream(spark, source, files_per_batch)
-    state = (
-        canonical.where(F.col("ts").isNotNull())
-        .groupBy("satellite_id", floor_to(F.col("ts"), HOUR_SECONDS).alias("interval_60_min"))
-        .agg(first.alias("first"))
-    )
+    state = hourly_state(raw_stream(spark, source, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.select("satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"))
-        tables.overwrite(marts.with_grad(hourly), mart_path)
+        _with_state(batch, lambda s, newest: write_changed_days(temperature_rows(s, newest), mart_path))
 
     return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
@@ -86,27 +218,32 @@ def start_alerting_stream(
     written to ``out_dir/outbox/batch_id=<id>``; a replayed batch rewrites
     the same folder, so no message is published twice.
     """
-    state = marts.quarter_hour_state(raw_stream(spark, source, files_per_batch))
+    state = quarter_state(raw_stream(spark, source, files_per_batch))
     speed_path, temperature_path = f"{out_dir}/speed_mart", f"{out_dir}/temperature_mart"
     rules_path, outbox = f"{out_dir}/rules", f"{out_dir}/outbox"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        frozen = batch.checkpoint()
-        tables.overwrite(marts.speed_mart_from_state(frozen), speed_path)
-        tables.overwrite(marts.temperature_mart_from_state(frozen), temperature_path)
+    def work(quarters: DataFrame, newest) -> None:
+        speed = speed_rows(quarters, newest)
+        temperature = temperature_rows(hourly_from_quarters(quarters), newest)
+        write_changed_days(speed, speed_path)
+        write_changed_days(temperature, temperature_path)
         report = rules.anomaly_report(
-            tables.read_temperature_mart(spark, temperature_path), tables.read_speed_mart(spark, speed_path), limits
+            temperature.select(*marts.TEMPERATURE_COLUMNS), speed.select(*marts.SPEED_COLUMNS), limits
         ).checkpoint()
         try:
-            previous = spark.read.parquet(rules_path)
+            previous = spark.read.parquet(rules_path).select(*report.columns)
         except AnalysisException:
             previous = None
-        changed = report if previous is None else report.exceptAll(previous.select(*report.columns))
-        messages = alerts.alert_messages(changed.checkpoint()).checkpoint()
+        changed = report if previous is None else report.exceptAll(previous)
+        messages = alerts.alert_messages(changed).checkpoint()
         if not messages.isEmpty():
-            tables.overwrite(messages, f"{outbox}/batch_id={batch_id}")
+            tables.overwrite(messages, f"{outbox}/batch_id={work.batch_id}")
         tables.overwrite(report, rules_path)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        work.batch_id = batch_id
+        _with_state(batch, work)
+
     return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
@@ -120,12 +257,15 @@ def start_watermarked_speed_stream(
     finalized bucket is released, so state stays bounded.  Output is
     appended to a Parquet sink exactly once.
     """
-    speed = F.col("metrics.speed_km_s")
     canonical = raw_stream(spark, source, files_per_batch).where(F.col("ts").isNotNull())
     buckets = (
         canonical.withWatermark("ts", lateness)
         .groupBy("satellite_id", F.window("ts", "15 minutes").alias("w"))
-        .agg(F.avg(speed).alias("avg_speed"), F.max(speed).alias("max_speed"), F.min(speed).alias("min_speed"))
+        .agg(
+            F.avg("metrics.speed_km_s").alias("avg_speed"),
+            F.max("metrics.speed_km_s").alias("max_speed"),
+            F.min("metrics.speed_km_s").alias("min_speed"),
+        )
         .select(
             "satellite_id",
             F.col("w.start").alias("bucket_start"),

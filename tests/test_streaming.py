@@ -107,3 +107,26 @@ def test_watermark_stream_buckets_are_final(spark, sf_small):
     # Every finalized bucket equals the batch statistics for that bucket.
     extra = got.select(*full.columns).exceptAll(full)
     assert got.count() > 0 and extra.count() == 0
+
+
+def test_only_changed_days_are_rewritten(spark, sf_small):
+    raw = tables.read_raw(spark, tables.table_path(sf_small, tables.RAW_TABLE))
+    day = F.substring(F.trim(F.col("timestamp")), 1, 10)
+    staging = tempfile.mkdtemp(prefix="day-rounds-")
+    early = _land(raw.withColumn("_d", day), staging, "early", [F.col("_d") < "2026-03-20"], "_d")
+    late = _land(raw.withColumn("_d", day), staging, "late", [F.col("_d") == "2026-03-25"], "_d")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for path in early:
+        os.link(path, os.path.join(landing, f"telemetry_raw_a{os.path.basename(path)}"))
+    streams.speed_mart_stream(spark, landing, out)
+    mart = os.path.join(out, "speed_mart")
+    before = {d: sorted(os.listdir(os.path.join(mart, d))) for d in os.listdir(mart) if d.startswith("day=")}
+    for path in late:
+        os.link(path, os.path.join(landing, f"telemetry_raw_b{os.path.basename(path)}"))
+    streams.speed_mart_stream(spark, landing, out)
+    after = {d: sorted(os.listdir(os.path.join(mart, d))) for d in os.listdir(mart) if d.startswith("day=")}
+    assert "day=2026-03-25" in after and "day=2026-03-25" not in before
+    unchanged = [d for d in before if d != "day=2026-03-25" and before[d] == after[d]]
+    # Every earlier day keeps its files, except days that the late rows' timestamps also reach.
+    assert len(unchanged) >= len(before) - 2

@@ -158,6 +158,7 @@ def satellite_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4)
 
 def warning_status_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the WARNING model on most satellites, save it, score the held-out ones."""
+    tables.shared_dir(spark)
     rows = learning.warning_training_rows(_canonical(spark, tables_dir)).checkpoint()
     model = learning.train_warning_model(rows)
     model.write().overwrite().save(f"{_out(spark, out_dir, 'warning-model')}/model")

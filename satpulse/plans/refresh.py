@@ -36,6 +36,7 @@ def write_marts(raw: DataFrame, out_dir: str) -> dict[str, str]:
     that every mart derives from; the state is checkpointed so the three
     mart writes do not rescan the raw table.
     """
+    tables.shared_dir(raw.sparkSession)
     state = marts.quarter_hour_state(to_canonical(raw)).checkpoint()
     paths = {name: f"{out_dir}/{name}_mart" for name in ("altitude", "speed", "temperature")}
     tables.overwrite(marts.altitude_mart_from_state(state), paths["altitude"])
@@ -122,6 +123,7 @@ def publish_alerts(report: DataFrame, outbox: str) -> DataFrame:
     every rendered rule, so it is checkpointed once.  Nothing is written
     when no rule fired; write errors propagate.
     """
+    tables.shared_dir(report.sparkSession)
     messages = alerts.alert_messages(report.checkpoint()).checkpoint()
     if not messages.isEmpty():
         tables.append(messages, outbox)

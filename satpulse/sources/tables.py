@@ -69,16 +69,20 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables, checkpoints and job outputs.
 
-    Jobs put intermediate tables and streaming checkpoints under it, never in
-    a folder local to one machine.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``setCheckpointDir``).  When neither is set, a ``satpulse-checkpoints``
+    folder under the session's warehouse directory is used, which on a
+    cluster lives on shared storage; it is then also made the session's
+    checkpoint folder, so ``DataFrame.checkpoint`` works.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/satpulse-checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(found)
     return found.rstrip("/")
 
 

@@ -218,6 +218,7 @@ def start_alerting_stream(
     written to ``out_dir/outbox/batch_id=<id>``; a replayed batch rewrites
     the same folder, so no message is published twice.
     """
+    tables.shared_dir(spark)
     state = quarter_state(raw_stream(spark, source, files_per_batch))
     speed_path, temperature_path = f"{out_dir}/speed_mart", f"{out_dir}/temperature_mart"
     rules_path, outbox = f"{out_dir}/rules", f"{out_dir}/outbox"

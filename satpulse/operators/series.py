@@ -28,18 +28,20 @@ def _leaves() -> list[Column]:
     return [F.col(f"metrics.{n}").alias(n) for n in METRIC_FIELDS]
 
 
-def _time_cells(canonical: DataFrame, seconds: int) -> DataFrame:
-    """Per satellite and cell of ``seconds``: first and last ts, rows and distinct times."""
+def _time_cells(canonical: DataFrame, seconds: int, distinct_times: bool = False) -> DataFrame:
+    """Per satellite and cell of ``seconds``: first and last ts and rows.
+
+    With ``distinct_times`` also the exact number of distinct times, which
+    costs a shuffle of the distinct (satellite, ts) pairs.
+    """
+    aggs = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("samples")]
+    if distinct_times:
+        aggs.append(F.count_distinct("ts").alias("distinct_times"))
     return (
         canonical.where(_timed() & _keyed())
         .select("satellite_id", "ts", floor_to(F.col("ts"), seconds).alias("cell"))
         .groupBy("satellite_id", "cell")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count(F.lit(1)).alias("samples"),
-            F.count_distinct("ts").alias("distinct_times"),
-        )
+        .agg(*aggs)
     )
 
 
@@ -70,7 +72,7 @@ def contact_passes(canonical: DataFrame, max_silence_seconds: int = 5 * 60) -> D
     a new pass starts at a cell whose first time is more than
     ``max_silence`` after the previous cell's last time.
     """
-    cells = _time_cells(canonical, max_silence_seconds)
+    cells = _time_cells(canonical, max_silence_seconds, distinct_times=True)
     by_sat = Window.partitionBy("satellite_id").orderBy("cell")
     silence = seconds_between(F.col("first_ts"), F.lag("last_ts").over(by_sat))
     starts = cells.withColumn(
@@ -116,25 +118,33 @@ def late_rows(arrivals: DataFrame, allowed_seconds: int = 3600, block_rows: int
 def latest_sample(canonical: DataFrame) -> DataFrame:
     """Each satellite's most recent sample by parsed time, with its readings and status.
 
-    First one row per satellite and time (rows at that time and the smallest
-    row by readings then status), then the latest time per satellite.  Both
-    are aggregates, so a hot satellite is split across times before it is
-    combined.
+    One aggregate per satellite takes the smallest row by (negated time,
+    readings, status): the latest time first, then the smallest readings
+    with NULL first and NaN last, then status.  It combines map-side, so no
+    raw rows are shuffled.  The rows at each satellite's latest time are
+    then counted through a semi-join on (satellite, time); the per-satellite
+    side is one row per satellite, which adaptive execution broadcasts when
+    small.
     """
-    per_time = (
-        canonical.where(_timed())
-        .select("satellite_id", "ts", F.struct(*_leaves(), F.col("status")).alias("row"))
-        .groupBy("satellite_id", "ts")
-        .agg(F.count(F.lit(1)).alias("rows_at"), F.min("row").alias("best"))
-    )
-    latest = per_time.groupBy("satellite_id").agg(F.max(F.struct("ts", "rows_at", "best")).alias("top"))
-    return latest.select(
+    timed = canonical.where(_timed())
+    ordered = timed.select(
         "satellite_id",
-        F.col("top.ts").alias("last_ts"),
-        *[F.col(f"top.best.{n}").alias(n) for n in METRIC_FIELDS],
-        F.col("top.best.status").alias("status"),
-        F.col("top.rows_at").alias("rows_at_last"),
+        F.struct((-F.unix_micros(F.col("ts"))).alias("neg_ts"), *_leaves(), F.col("status")).alias("row"),
     )
+    latest = ordered.groupBy("satellite_id").agg(F.min("row").alias("best")).select(
+        "satellite_id",
+        F.timestamp_micros(-F.col("best.neg_ts")).alias("last_ts"),
+        *[F.col(f"best.{n}").alias(n) for n in METRIC_FIELDS],
+        F.col("best.status").alias("status"),
+    )
+    keys = latest.select(F.col("satellite_id").alias("key_id"), "last_ts")
+    samples = timed.select("satellite_id", "ts")
+    at_last = samples.join(
+        keys, samples["satellite_id"].eqNullSafe(keys["key_id"]) & (samples["ts"] == keys["last_ts"]), "left_semi"
+    )
+    counts = at_last.groupBy(F.col("satellite_id").alias("key_id")).agg(F.count(F.lit(1)).alias("rows_at_last"))
+    joined = latest.join(counts, latest["satellite_id"].eqNullSafe(counts["key_id"]))
+    return joined.select("satellite_id", "last_ts", *METRIC_FIELDS, "status", "rows_at_last")
 
 
 def hourly_metric_summary(canonical: DataFrame) -> DataFrame:

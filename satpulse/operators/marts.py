@@ -157,15 +157,19 @@ def speed_mart_from_state(state: DataFrame) -> DataFrame:
     return label_speed_buckets(timed.select("satellite_id", "bucket_start", "avg_speed", "max_speed", "min_speed"))
 
 
-def temperature_mart_from_state(state: DataFrame) -> DataFrame:
-    """Hourly first temperature and ``grad``: an hour's first reading is its quarters' earliest."""
-    hourly = (
+def hourly_first_from_state(state: DataFrame) -> DataFrame:
+    """Each satellite-hour's first temperature: the earliest of its quarters' first readings."""
+    return (
         state.where(F.col("bucket_start").isNotNull())
         .groupBy("satellite_id", floor_to(F.col("bucket_start"), HOUR).alias("interval_60_min"))
         .agg(F.min("first").alias("first"))
         .select("satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"))
     )
-    return with_grad(hourly)
+
+
+def temperature_mart_from_state(state: DataFrame) -> DataFrame:
+    """Hourly first temperature and ``grad`` from the quarter-hour state."""
+    return with_grad(hourly_first_from_state(state))
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
@@ -190,14 +194,24 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
 
 def speed_mart_upsert(stored: DataFrame, canonical: DataFrame) -> DataFrame:
     """Replace stored speed buckets by those recomputed from new telemetry."""
-    return upsert(stored.select(*SPEED_COLUMNS), speed_mart(canonical), ["satellite_id", "interval"])
+    return upsert_speed(stored, speed_mart(canonical))
+
+
+def upsert_speed(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Replace stored speed buckets by fresh ones with the same satellite and label."""
+    return upsert(stored.select(*SPEED_COLUMNS), fresh, ["satellite_id", "interval"])
 
 
 def temperature_mart_upsert(stored: DataFrame, canonical: DataFrame) -> DataFrame:
     """Replace stored hours by new ones, then recompute every ``grad`` across the seam."""
+    return upsert_hours(stored, first_reading_per_hour(canonical))
+
+
+def upsert_hours(stored: DataFrame, fresh_hours: DataFrame) -> DataFrame:
+    """Replace stored hours by fresh first readings, then recompute ``grad`` over the result."""
     hourly = upsert(
         stored.select("satellite_id", "interval_60_min", "temperature_c"),
-        first_reading_per_hour(canonical),
+        fresh_hours,
         ["satellite_id", "interval_60_min"],
     )
     return with_grad(hourly)

@@ -119,11 +119,17 @@ def validated_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _extended_marts(spark: SparkSession, tables_dir: str, base: str) -> tuple[str, str]:
+    """Upsert new telemetry into both stored marts; raw telemetry is scanned once.
+
+    The quarter-hour state is checkpointed, so both upserts read it instead
+    of the raw table.
+    """
     temperature, speed = _stored_marts(spark, tables_dir)
-    canonical = _canonical(spark, tables_dir)
+    tables.shared_dir(spark)
+    state = marts.quarter_hour_state(_canonical(spark, tables_dir)).checkpoint()
     temperature_path, speed_path = f"{base}/temperature_mart", f"{base}/speed_mart"
-    tables.overwrite(marts.temperature_mart_upsert(temperature, canonical), temperature_path)
-    tables.overwrite(marts.speed_mart_upsert(speed, canonical), speed_path)
+    tables.overwrite(marts.upsert_hours(temperature, marts.hourly_first_from_state(state)), temperature_path)
+    tables.overwrite(marts.upsert_speed(speed, marts.speed_mart_from_state(state)), speed_path)
     return temperature_path, speed_path
 
 

@@ -89,22 +89,40 @@ def contact_passes(canonical: DataFrame, max_silence_seconds: int = 5 * 60) -> D
     ).drop("pass_no")
 
 
-def late_rows(arrivals: DataFrame, allowed_seconds: int = 3600, block_rows: int = 1 << 16) -> DataFrame:
+def late_rows(
+    arrivals: DataFrame, allowed_seconds: int = 3600, block_rows: int = 1 << 16, blocks_per_group: int = 1 << 12
+) -> DataFrame:
     """Rows more than ``allowed`` behind the newest earlier sample of their file and satellite.
 
     ``arrivals`` carries ``source_file`` and ``row_index`` (arrival order
     within the file) besides canonical columns.  The running maximum of
-    earlier times is computed in two levels: a per-block maximum over blocks
-    of ``block_rows`` consecutive rows, and a running maximum inside each
-    block, so no window holds more than one block of one file and satellite.
+    earlier times is built in three levels so that every window is bounded
+    however large one file or satellite is: a running maximum inside blocks
+    of ``block_rows`` consecutive rows, a running maximum of block maxima
+    inside groups of ``blocks_per_group`` blocks, and a running maximum of
+    group maxima (one row per group).
     """
+    stream = ["source_file", "satellite_id"]
     rows = arrivals.where(_timed() & _keyed()).select(
         "source_file", "row_index", "satellite_id", "ts", F.floor(F.col("row_index") / block_rows).alias("block")
     )
-    stream = ["source_file", "satellite_id"]
-    block_max = rows.groupBy(*stream, "block").agg(F.max("ts").alias("block_max"))
-    earlier_blocks = Window.partitionBy(*stream).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.select(*stream, "block", F.max("block_max").over(earlier_blocks).alias("prior_max"))
+    blocks = rows.groupBy(*stream, "block").agg(F.max("ts").alias("block_max")).withColumn(
+        "block_group", F.floor(F.col("block") / blocks_per_group)
+    )
+    groups = blocks.groupBy(*stream, "block_group").agg(F.max("block_max").alias("group_max"))
+    earlier_groups = Window.partitionBy(*stream).orderBy("block_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups_before = groups.select(
+        *stream, "block_group", F.max("group_max").over(earlier_groups).alias("before_group")
+    )
+    earlier_blocks = (
+        Window.partitionBy(*stream, "block_group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks_before = blocks.select(
+        *stream, "block", "block_group", F.max("block_max").over(earlier_blocks).alias("before_in_group")
+    )
+    prior = blocks_before.join(groups_before, [*stream, "block_group"], "left").select(
+        *stream, "block", F.greatest("before_in_group", "before_group").alias("prior_max")
+    )
     in_block = Window.partitionBy(*stream, "block").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
     running = rows.withColumn("block_running", F.max("ts").over(in_block))
     joined = running.join(prior, [*stream, "block"], "left")

@@ -44,7 +44,7 @@ def test_late_rows_blocks_do_not_change_the_answer(spark, sf_mid):
         "satellite_id",
         "ts",
     )
-    small_blocks = series.late_rows(arrivals, block_rows=97).collect()
+    small_blocks = series.late_rows(arrivals, block_rows=97, blocks_per_group=5).collect()
     one_block = series.late_rows(arrivals, block_rows=1 << 30).collect()
     assert sorted(small_blocks) == sorted(one_block)
     assert len(one_block) > 0

@@ -64,3 +64,29 @@ def assert_same(spark_df, name: str, tables_dir: str) -> None:
     assert len(got) == len(want), (len(got), len(want))
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:5]
+
+
+def _coarse(v):
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f" and v[1] != "nan":
+        return ("f", round(v[1], 3))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if len(a) == 2 and a[0] == b[0] == "f" and a[1] != "nan" and b[1] != "nan":
+            # Values are already rounded to 6 decimals; allow one step of that rounding.
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1.5e-6)
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got, want) -> None:
+    """Same rows up to floating-point summation order."""
+    a = sorted((tuple(_norm(x) for x in r) for r in got), key=lambda r: repr(_coarse(r)))
+    b = sorted((tuple(_norm(x) for x in r) for r in want), key=lambda r: repr(_coarse(r)))
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    assert not bad, bad[:3]

@@ -13,9 +13,9 @@ hourly AS (
     FROM canonical WHERE ts IS NOT NULL GROUP BY 1, 2
 ),
 combined AS (
-    SELECT satellite_id, interval_60_min::TIMESTAMP AS interval_60_min, temperature_c FROM temperature_hourly s
+    SELECT satellite_id, (interval_60_min AT TIME ZONE 'UTC') AS interval_60_min, temperature_c FROM temperature_hourly s
     WHERE NOT EXISTS (SELECT 1 FROM hourly h WHERE h.satellite_id IS NOT DISTINCT FROM s.satellite_id
-                                              AND h.interval_60_min = s.interval_60_min::TIMESTAMP)
+                                              AND h.interval_60_min = (s.interval_60_min AT TIME ZONE 'UTC'))
     UNION ALL SELECT * FROM hourly
 )
 SELECT satellite_id, interval_60_min, temperature_c,

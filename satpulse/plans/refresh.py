@@ -90,16 +90,19 @@ def anomaly_report_documented_limits(spark: SparkSession, tables_dir: str) -> Da
 
 
 def high_temperature(spark: SparkSession, tables_dir: str, limit: float = 55.0) -> DataFrame:
+    """Latest stored hour per satellite whose temperature exceeds the limit (55)."""
     temperature, _ = _stored_marts(spark, tables_dir)
     return rules.high_temperature(temperature, limit)
 
 
 def rapid_temperature_change(spark: SparkSession, tables_dir: str, limit: float = 6.0) -> DataFrame:
+    """Latest stored hour per satellite whose hour-to-hour change exceeds the limit (6) in magnitude."""
     temperature, _ = _stored_marts(spark, tables_dir)
     return rules.rapid_temperature_change(temperature, limit)
 
 
 def speed_out_of_band(spark: SparkSession, tables_dir: str, low: float = 7.4, high: float = 8.0) -> DataFrame:
+    """Latest stored 15-minute bucket per satellite whose speed range leaves the band 7.4-8.0."""
     _, speed = _stored_marts(spark, tables_dir)
     return rules.speed_out_of_band(speed, low, high)
 
@@ -156,5 +159,5 @@ def run_pipeline(
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """:func:`run_pipeline` over the folder's raw telemetry table."""
+    """End-to-end refresh of the folder's raw telemetry: marts, rules, alert messages in the outbox."""
     return run_pipeline(spark, tables.table_path(tables_dir, tables.RAW_TABLE), _out(spark, out_dir, "refresh"))

@@ -208,10 +208,17 @@ def temperature_mart_upsert(stored: DataFrame, canonical: DataFrame) -> DataFram
 
 
 def upsert_hours(stored: DataFrame, fresh_hours: DataFrame) -> DataFrame:
-    """Replace stored hours by fresh first readings, then recompute ``grad`` over the result."""
-    hourly = upsert(
-        stored.select("satellite_id", "interval_60_min", "temperature_c"),
-        fresh_hours,
-        ["satellite_id", "interval_60_min"],
-    )
-    return with_grad(hourly)
+    """Replace stored hours by fresh first readings, then recompute ``grad`` over the result.
+
+    Both steps are windows over one satellite's hours, ordered by hour, so
+    they share one shuffle by satellite; hours per satellite are bounded by
+    elapsed time.  Within an hour the fresh row sorts first and is kept.
+    """
+    columns = ["satellite_id", "interval_60_min", "temperature_c"]
+    tagged = stored.select(*columns, F.lit(0).alias("_fresh")).unionByName(
+        fresh_hours.select(*columns, F.lit(1).alias("_fresh"))
+    )
+    by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min", F.col("_fresh").desc())
+    first_of_hour = F.lag("interval_60_min").over(by_sat).eqNullSafe(F.col("interval_60_min"))
+    kept = tagged.withColumn("_repeat", first_of_hour).where(~F.col("_repeat")).select(*columns)
+    return with_grad(kept)

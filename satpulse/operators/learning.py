@@ -126,7 +126,7 @@ def anomaly_scores(
     deviation (at least a thousandth of the median).  A sample's score is
     the root mean square of its readings' z-scores; NULL or NaN readings are
     skipped.  Satellites with fewer than ``min_samples`` samples have no
-    baseline to judge by, so their samples get a NULL score.  The
+    baseline to compare against, so their samples get a NULL score.  The
     per-satellite baseline is joined back to the samples; adaptive execution
     broadcasts it when small and splits a hot satellite's partition
     otherwise.

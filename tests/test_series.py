@@ -113,6 +113,16 @@ def test_clusters_assign_every_satellite(spark, sf_mid):
     canonical = to_canonical(tables.read_raw(spark, tables.table_path(sf_mid, tables.RAW_TABLE)))
     assert clusters.count() == canonical.where(F.col("satellite_id").isNotNull()).select("satellite_id").distinct().count()
     assert clusters.where(F.col("cluster").isNull()).count() == 0
+    # Groups must be real structure: positive silhouette on the scaled profile features.
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+
+    features = [c for c in clusters.columns if c.startswith(("mean_", "std_"))]
+    filled = Imputer(inputCols=features, outputCols=[f"{c}_f" for c in features]).fit(clusters).transform(clusters)
+    vectors = VectorAssembler(inputCols=[f"{c}_f" for c in features], outputCol="raw").transform(filled)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
+    silhouette = ClusteringEvaluator(predictionCol="cluster", featuresCol="features").evaluate(scaled)
+    assert silhouette > 0.1, silhouette
 
 
 def test_anomaly_scores_flag_glitches(spark, sf_mid):

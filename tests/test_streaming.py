@@ -67,7 +67,12 @@ def test_temperature_mart_stream_late_rows(spark, raw_rounds):
 
 def test_alerting_stream_final_rules(spark, raw_rounds):
     raw, first, second = raw_rounds
-    got = _run_in_rounds(streams.anomaly_alerting_stream, spark, first, second)
+    out = tempfile.mkdtemp(prefix="alerting-out-")
+    got = _run_in_rounds(lambda s, landing, _: streams.anomaly_alerting_stream(s, landing, out), spark, first, second)
+    batches = sorted(d for d in os.listdir(os.path.join(out, "outbox")) if d.startswith("batch_id="))
+    assert batches, "no alert messages were published"
+    first_batch = spark.read.parquet(os.path.join(out, "outbox", batches[0]))
+    assert first_batch.count() >= 1 and first_batch.where(F.col("message").startswith(F.col("description"))).count() == first_batch.count()
     canonical = to_canonical(raw)
     want = rules.anomaly_report(marts.temperature_mart(canonical), marts.speed_mart(canonical))
     assert got.count() > 0

@@ -122,13 +122,15 @@ def violation_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_alerts(report: DataFrame, outbox: str) -> DataFrame:
     """Render alert messages from a report and append them to the outbox table.
 
-    The report is small (one row per rule and satellite) and is read by
-    every rendered rule, so it is checkpointed once.  Nothing is written
-    when no rule fired; write errors propagate.
+    The report is small (one row per rule and satellite) and is read more
+    than once, so it is checkpointed.  A rule has a message exactly when it
+    has report rows, so nothing is written when the report is empty; write
+    errors propagate.
     """
     tables.shared_dir(report.sparkSession)
-    messages = alerts.alert_messages(report.checkpoint()).checkpoint()
-    if not messages.isEmpty():
+    fired = report.checkpoint()
+    messages = alerts.alert_messages(fired)
+    if not fired.isEmpty():
         tables.append(messages, outbox)
     return messages
 

@@ -135,3 +135,22 @@ def test_only_changed_days_are_rewritten(spark, sf_small):
     unchanged = [d for d in before if d != "day=2026-03-25" and before[d] == after[d]]
     # Every earlier day keeps its files, except days that the late rows' timestamps also reach.
     assert len(unchanged) >= len(before) - 2
+
+
+def test_watermark_drops_rows_behind_it(spark, sf_small):
+    raw = tables.read_raw(spark, tables.table_path(sf_small, tables.RAW_TABLE))
+    day = F.substring(F.trim(F.col("timestamp")), 1, 10)
+    staging = tempfile.mkdtemp(prefix="watermark-rounds-")
+    recent = _land(raw.withColumn("_d", day), staging, "recent", [F.col("_d") >= "2026-03-15"], "_d")
+    old = _land(raw.withColumn("_d", day), staging, "old", [F.col("_d") < "2026-03-10"], "_d")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for path in recent:
+        os.link(path, os.path.join(landing, f"telemetry_raw_a{os.path.basename(path)}"))
+    first = streams.speed_stats_watermark_stream(spark, landing, out).count()
+    for path in old:
+        os.link(path, os.path.join(landing, f"telemetry_raw_b{os.path.basename(path)}"))
+    after = streams.speed_stats_watermark_stream(spark, landing, out)
+    # The old rows are behind the watermark: they are dropped, and nothing before it reopens.
+    assert after.count() == first > 0
+    assert after.where(F.col("bucket_start") < F.lit("2026-03-14").cast("timestamp")).count() == 0

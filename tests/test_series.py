@@ -50,7 +50,9 @@ def test_late_rows_blocks_do_not_change_the_answer(spark, sf_mid):
     assert len(one_block) > 0
 
 
-def test_speed_quantiles_ranks_within_tolerance(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_speed_quantiles_ranks_within_tolerance(spark, data_root, folder):
+    sf_mid = os.path.join(data_root, folder)
     canonical = to_canonical(tables.read_raw(spark, tables.table_path(sf_mid, tables.RAW_TABLE)))
     speed = F.col("metrics.speed_km_s")
     usable = canonical.where(F.col("ts").isNotNull() & speed.isNotNull() & ~F.isnan(speed))
@@ -70,7 +72,9 @@ def test_speed_quantiles_ranks_within_tolerance(spark, sf_mid):
             assert ranks and min(abs(k - exact) for k in ranks) <= tol
 
 
-def test_active_satellites_within_five_percent(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_active_satellites_within_five_percent(spark, data_root, folder):
+    sf_mid = os.path.join(data_root, folder)
     canonical = to_canonical(tables.read_raw(spark, tables.table_path(sf_mid, tables.RAW_TABLE)))
     hour = F.date_trunc("hour", F.col("ts"))
     exact = {

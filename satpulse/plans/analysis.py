@@ -121,12 +121,11 @@ def validated_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFra
 def _extended_marts(spark: SparkSession, tables_dir: str, base: str) -> tuple[str, str]:
     """Upsert new telemetry into both stored marts; raw telemetry is scanned once.
 
-    The quarter-hour state is checkpointed, so both upserts read it instead
-    of the raw table.
+    The quarter-hour state is written once as a Parquet table under the
+    shared folder, so both upserts read it instead of the raw table.
     """
     temperature, speed = _stored_marts(spark, tables_dir)
-    tables.shared_dir(spark)
-    state = marts.quarter_hour_state(_canonical(spark, tables_dir)).checkpoint()
+    state = tables.materialize(marts.quarter_hour_state(_canonical(spark, tables_dir)), "quarter-state")
     temperature_path, speed_path = f"{base}/temperature_mart", f"{base}/speed_mart"
     tables.overwrite(marts.upsert_hours(temperature, marts.hourly_first_from_state(state)), temperature_path)
     tables.overwrite(marts.upsert_speed(speed, marts.speed_mart_from_state(state)), speed_path)
@@ -164,8 +163,7 @@ def satellite_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4)
 
 def warning_status_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the WARNING model on most satellites, save it, score the held-out ones."""
-    tables.shared_dir(spark)
-    rows = learning.warning_training_rows(_canonical(spark, tables_dir)).checkpoint()
+    rows = tables.materialize(learning.warning_training_rows(_canonical(spark, tables_dir)), "warning-rows")
     model = learning.train_warning_model(rows)
     model.write().overwrite().save(f"{_out(spark, out_dir, 'warning-model')}/model")
     return learning.score_warnings(model, rows)

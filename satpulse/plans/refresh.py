@@ -33,11 +33,11 @@ def write_marts(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Compute the three marts from raw telemetry and overwrite them under ``out_dir``.
 
     Raw telemetry is scanned and parsed once, into the quarter-hour state
-    that every mart derives from; the state is checkpointed so the three
-    mart writes do not rescan the raw table.
+    that every mart derives from; the state is written once as a Parquet
+    table under the shared folder, so the three mart writes read only the
+    state columns they need and never rescan the raw table.
     """
-    tables.shared_dir(raw.sparkSession)
-    state = marts.quarter_hour_state(to_canonical(raw)).checkpoint()
+    state = tables.materialize(marts.quarter_hour_state(to_canonical(raw)), "quarter-state")
     paths = {name: f"{out_dir}/{name}_mart" for name in ("altitude", "speed", "temperature")}
     tables.overwrite(marts.altitude_mart_from_state(state), paths["altitude"])
     tables.overwrite(marts.speed_mart_from_state(state), paths["speed"])

@@ -32,10 +32,24 @@ CANONICAL_LINE_COLUMNS = ["source_file", "line_no", "satellite_id", "ts", "metri
 LINE_KEY = ["source_file", "line_no"]
 
 
+# Strict reading of a line as a JSON object, used where the lenient key scan
+# would accept single-quoted names or strings.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+
+
 def line_reason(line: Column) -> Column:
-    """``empty``, ``malformed`` or NULL for a line holding one JSON object."""
+    """``empty``, ``malformed`` or NULL for a line holding one JSON object.
+
+    The outermost keys are scanned for every line; lines containing a single
+    quote are parsed strictly instead, since the key scan accepts
+    single-quoted JSON.
+    """
     text = strip_ws(line)
-    is_object = F.json_object_keys(text).isNotNull() & text.endswith("}")
+    parses = F.when(text.contains("'"), F.from_json(text, _ANY_OBJECT, _STRICT).isNotNull()).otherwise(
+        F.json_object_keys(text).isNotNull()
+    )
+    is_object = parses & text.endswith("}")
     return F.when(line.isNull() | (text == ""), "empty").when(~is_object, "malformed")
 
 

@@ -88,3 +88,20 @@ def test_union_has_no_exact_repeats(spark, sf_mid):
     combined = ingest.telemetry_union_landings(spark, sf_mid)
     assert combined.count() == combined.distinct().count()
     assert combined.count() >= combined.select("satellite_id", "ts").distinct().count()
+
+
+def test_edge_lines(spark):
+    # Made-up landed lines for the test, one per edge case.
+    lines = [
+        ('{"a": 1}', None),
+        ("{'a': 1}", "malformed"),
+        ('{"note": "it\'s fine"}', None),
+        ('[1, 2]', "malformed"),
+        ('{"a": 1,}', "malformed"),
+        ('{"satellite_id": "SAT-1", "tim', "malformed"),
+        (" \t ", "empty"),
+        ('\t{"a": {"b": [1, 2]}}  ', None),
+    ]
+    df = spark.createDataFrame([("f", i, text) for i, (text, _) in enumerate(lines)], "source_file string, line_no long, line string")
+    got = {r.line_no: r.reason for r in json_lines.tag_lines(df).collect()}
+    assert [got[i] for i in range(len(lines))] == [reason for _, reason in lines]

@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"satpulse-{args.command}").getOrCreate()
     if args.command == "refresh":
         limits = Limits(args.temperature, args.temperature_change, args.speed_low, args.speed_high)
-        refresh.run_pipeline(spark, args.raw, args.out, limits)
+        refresh.run_refresh(spark, args.raw, args.out, limits)
     else:
         jobs()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
 

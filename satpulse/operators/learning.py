@@ -40,7 +40,7 @@ def cluster_satellites(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter
     """Assign each satellite profile to one of ``k`` behaviour groups (k-means on scaled features)."""
     features = [c for c in profiles.columns if c.startswith(("mean_", "std_"))]
     filled = [f"{c}_filled" for c in features]
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             Imputer(inputCols=features, outputCols=filled),
             VectorAssembler(inputCols=filled, outputCol="raw_features"),
@@ -49,7 +49,7 @@ def cluster_satellites(profiles: DataFrame, k: int = 4, seed: int = 42, max_iter
         ]
     )
     usable = profiles.where(F.col("samples") > 0)
-    model = pipeline.fit(usable)
+    model = estimator.fit(usable)
     return model.transform(usable).select("satellite_id", F.col("cluster").cast("int"), "samples", *features)
 
 
@@ -84,7 +84,7 @@ def warning_training_rows(canonical: DataFrame) -> DataFrame:
     )
 
 
-def warning_pipeline(max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> Pipeline:
+def warning_estimator(max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(METRIC_FIELDS), outputCol="features"),
@@ -95,7 +95,7 @@ def warning_pipeline(max_iter: int = 30, max_depth: int = 5, seed: int = 42) ->
 
 def train_warning_model(rows: DataFrame) -> PipelineModel:
     """Fit the WARNING model on the satellites that are not held out."""
-    return warning_pipeline().fit(rows.where(~F.col("held_out")))
+    return warning_estimator().fit(rows.where(~F.col("held_out")))
 
 
 def score_warnings(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def anomaly_alerting(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return publish_alerts(anomaly_detection(spark, tables_dir), outbox)
 
 
-def run_pipeline(
+def run_refresh(
     spark: SparkSession,
     raw_path: str,
     out_dir: str,
@@ -162,4 +162,4 @@ def run_pipeline(
 
 def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end refresh of the folder's raw telemetry: marts, rules, alert messages in the outbox."""
-    return run_pipeline(spark, tables.table_path(tables_dir, tables.RAW_TABLE), _out(spark, out_dir, "refresh"))
+    return run_refresh(spark, tables.table_path(tables_dir, tables.RAW_TABLE), _out(spark, out_dir, "refresh"))

@@ -41,15 +41,15 @@ _ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
 def line_reason(line: Column) -> Column:
     """``empty``, ``malformed`` or NULL for a line holding one JSON object.
 
-    The outermost keys are scanned for every line; lines containing a single
-    quote are parsed strictly instead, since the key scan accepts
-    single-quoted JSON.
+    Wrapped in brackets, the line must parse as an array of exactly one
+    value, which rejects trailing text and several values on one line; the
+    value must be an object.  Lines containing a single quote are also
+    parsed strictly, since the lenient reader accepts single-quoted JSON.
     """
     text = strip_ws(line)
-    parses = F.when(text.contains("'"), F.from_json(text, _ANY_OBJECT, _STRICT).isNotNull()).otherwise(
-        F.json_object_keys(text).isNotNull()
-    )
-    is_object = parses & text.endswith("}")
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    strict = F.when(text.contains("'"), F.from_json(text, _ANY_OBJECT, _STRICT).isNotNull()).otherwise(F.lit(True))
+    is_object = one_value & text.startswith("{") & text.endswith("}") & strict
     return F.when(line.isNull() | (text == ""), "empty").when(~is_object, "malformed")
 
 

@@ -101,6 +101,9 @@ def test_edge_lines(spark):
         ('{"satellite_id": "SAT-1", "tim', "malformed"),
         (" \t ", "empty"),
         ('\t{"a": {"b": [1, 2]}}  ', None),
+        ('{"a": 1}{"b": 2}', "malformed"),
+        ('{"a": 1} trailing', "malformed"),
+        ('{"note": "braces }{ inside a string"}', None),
     ]
     df = spark.createDataFrame([("f", i, text) for i, (text, _) in enumerate(lines)], "source_file string, line_no long, line string")
     got = {r.line_no: r.reason for r in json_lines.tag_lines(df).collect()}

@@ -241,3 +241,14 @@ def test_nested_pruning_reaches_the_scan(spark, sf_mid, build, leaves):
     raw = tables.read_raw(spark, tables.table_path(sf_mid, tables.RAW_TABLE))
     plan = _plan(build(to_canonical(raw)))
     assert f"metrics:struct<{leaves}>>" in plan
+
+
+def test_rules_refuse_invalid_marts(spark, data_root):
+    import os
+
+    from satpulse.plans import analysis
+
+    odd = os.path.join(data_root, "odd")
+    assert analysis.stored_mart_validation(spark, odd).count() > 0
+    with pytest.raises(analysis.InvalidMartError):
+        analysis.validated_anomaly_detection(spark, odd)

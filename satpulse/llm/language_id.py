@@ -118,7 +118,7 @@ _RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", p
 
 
 def _label(model: Model, words: np.ndarray, scores: np.ndarray, letters: np.ndarray) -> dict:
-    if not letters[words].sum() or not model.langs:
+    if not letters[words].sum():
         return {"lang": "und", "score": 0.0, "spans": []}
     path, weight = model.decode(scores[words]), letters[words]
     shares = np.bincount(path, weight, len(model.langs)) / weight.sum()
@@ -139,6 +139,9 @@ def languages(text: str | Column, model: Model, spark: SparkSession) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         model, rows = shared.value, []
         for at in range(0, len(texts), 500):
+            if not model.langs:
+                rows += [{"lang": "und", "score": 0.0, "spans": []}] * len(texts.slice(at, 500))
+                continue
             split = pc.utf8_split_whitespace(pc.fill_null(texts.slice(at, 500), ""))
             words, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
             known = [model.word(word) for word in words.dictionary.to_pylist()]

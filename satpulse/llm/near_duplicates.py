@@ -34,7 +34,7 @@ BANDS, ROWS = 20, 4
 SAMPLES, BITS = 512, 1024
 #: Pairs are confirmed on their sets if the sketches allow this similarity; it lies five standard
 #: errors of the estimate below SIMILAR_PERCENT.
-SKETCH_PERCENT = 76
+SKETCH_PERCENT = 77
 #: A bucket's hubs in a round, as a multiple of those in the round before.
 HUB_GROWTH = 64
 
@@ -112,11 +112,12 @@ def _band_keys(own: np.ndarray) -> np.ndarray:
 
 
 def _odd_sketch(own: np.ndarray) -> np.ndarray:
-    """The least hash of each of SAMPLES ranges toggles one of BITS bits."""
+    """The least hash of each of SAMPLES ranges toggles one of BITS bits.  The numbers of samples
+    and of shingles follow the bits."""
     ranges = own >> np.uint64(64 - SAMPLES.bit_length() + 1)
     samples = own[np.concatenate([[True], ranges[1:] != ranges[:-1]])]
     bits = np.bincount((_mix(samples) & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
-    return np.append(np.packbits(bits.astype(np.uint8)).view(np.int64), len(samples))
+    return np.append(np.packbits(bits.astype(np.uint8)).view(np.int64), [len(samples), len(own)])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array(np.concatenate([[0], np.cumsum([width * bool(len(s)) for s in sets])]), pa.int32()),
                     pa.array(np.concatenate([make(s) for s in full]) if full else np.zeros(0, np.int64)),
                 )
-                for make, width in ((_band_keys, BANDS), (_odd_sketch, BITS // 64 + 1))
+                for make, width in ((_band_keys, BANDS), (_odd_sketch, BITS // 64 + 2))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest), *lists],
@@ -143,12 +144,15 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(sign, schema)
 
 
-def sketch_similarity(a: Column, b: Column) -> Column:
-    """An upper estimate of the similarity of two sets in percent, from their odd sketches."""
+def sketches_allow(a: Column, b: Column) -> Column:
+    """Whether two sets look SKETCH_PERCENT similar by their odd sketches."""
     size = BITS // 64
     differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, size)), F.bit_count(a[0].bitwiseXOR(b[0])))
     apart = -BITS / 2 * F.log(F.greatest(1 - 2 * differing / BITS, F.lit(1 / BITS)))
-    return 100 * (a[size] + b[size] - apart) / (2 * F.greatest(a[size], b[size]))
+    # Sets just that similar have a union of this size, which fills so many ranges.
+    union = (a[size + 1] + b[size + 1]) / (1 + SKETCH_PERCENT / 100)
+    ranges = SAMPLES * (1 - F.exp(-union / SAMPLES))
+    return 50 * (a[size] + b[size] - apart) >= SKETCH_PERCENT * ranges
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -209,9 +213,7 @@ def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame) -> DataFrame:
     hubs, reach = F.col("id") == F.col("hub"), 2
     while not members.isEmpty():
         chosen = members.where(hubs).select("bucket", *[F.col(x).alias(f"hub_{x}") for x in ("id", "group", "sketch")])
-        near = (F.col("group") != F.col("hub_group")) & (
-            sketch_similarity(F.col("sketch"), F.col("hub_sketch")) >= SKETCH_PERCENT
-        )
+        near = (F.col("group") != F.col("hub_group")) & sketches_allow(F.col("sketch"), F.col("hub_sketch"))
         met = members.join(tables.materialize(chosen, "hubs"), "bucket").where(near)
         pairs = met.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
         links = tables.materialize(confirmed(tables.materialize(pairs, "pairs"), texts), "links")

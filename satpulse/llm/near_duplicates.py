@@ -31,7 +31,7 @@ SIMILAR_PERCENT = 85
 #: Pairs as similar as SIMILAR_PERCENT share none of 20 bands of 4 values once in two million times.
 BANDS, ROWS = 20, 4
 #: MinHash samples in an odd sketch, and its bits.
-SAMPLES, BITS = 512, 1024
+SAMPLES, BITS = 2048, 2048
 #: Pairs are confirmed on their sets if the sketches allow this similarity; it lies five standard
 #: errors of the estimate below SIMILAR_PERCENT.
 SKETCH_PERCENT = 77

@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = tables.materialize(keys.join(tables.materialize(shared, "buckets"), "bucket"), "bucket-members")
     wanted = tables.materialize(members.select("id").distinct(), "candidates")
     sketches = tables.materialize(
-        signed.select(F.col("doc_id").alias("id"), "sketch").join(wanted, "id").dropDuplicates(["id"]), "sketches"
+        signed.select(F.col("doc_id").alias("id"), "sketch", "bands").join(wanted, "id").dropDuplicates(["id"]), "sketches"
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     texts = tables.materialize(texts.join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
@@ -212,8 +212,10 @@ def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame) -> DataFrame:
     chance = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
     hubs, reach = F.col("id") == F.col("hub"), 2
     while not members.isEmpty():
-        chosen = members.where(hubs).select("bucket", *[F.col(x).alias(f"hub_{x}") for x in ("id", "group", "sketch")])
+        chosen = members.where(hubs).select("bucket", *[F.col(x).alias(f"hub_{x}") for x in ("id", "group", "sketch", "bands")])
         near = (F.col("group") != F.col("hub_group")) & sketches_allow(F.col("sketch"), F.col("hub_sketch"))
+        # Near copies share most of their buckets, but meet in one of them only.
+        near &= F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("bucket")
         met = members.join(tables.materialize(chosen, "hubs"), "bucket").where(near)
         pairs = met.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
         links = tables.materialize(confirmed(tables.materialize(pairs, "pairs"), texts), "links")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from satpulse.functions.schema import METRIC_FIELDS
+from satpulse.sources import tables
 
 
 def _clean(name: str) -> Column:
@@ -80,7 +81,7 @@ def warning_training_rows(canonical: DataFrame) -> DataFrame:
         "status",
         *[F.col(f"metrics.{n}").alias(n) for n in METRIC_FIELDS],
         (F.col("status") == "WARNING").cast("double").alias("label"),
-        ((number.cast("long") % 5) == 0).alias("held_out"),
+        F.substring(number, -1, 1).isin("0", "5").alias("held_out"),
     )
 
 
@@ -116,7 +117,7 @@ _IQR_TO_SIGMA = 1.349
 
 
 def anomaly_scores(
-    canonical: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_samples: int = 30, accuracy: int = 1000
+    canonical: DataFrame, threshold: float = ANOMALY_THRESHOLD, steady_samples: float = 30, accuracy: int = 1000
 ) -> DataFrame:
     """Each sample's robust distance from its satellite's typical readings.
 
@@ -125,11 +126,11 @@ def anomaly_scores(
     from the median over the interquartile range scaled to a normal standard
     deviation (at least a thousandth of the median).  A sample's score is
     the root mean square of its readings' z-scores; NULL or NaN readings are
-    skipped.  Satellites with fewer than ``min_samples`` samples have no
-    baseline to compare against, so their samples get a NULL score.  The
-    per-satellite baseline is joined back to the samples; adaptive execution
-    broadcasts it when small and splits a hot satellite's partition
-    otherwise.
+    skipped.  The median and variance of a satellite with n samples are blended
+    with the whole fleet's at a weight of n / (n + ``steady_samples``), so a
+    satellite heard a few times is compared mostly with the fleet.  The
+    baseline is stored before it is joined back to the samples; adaptive
+    execution broadcasts it when small and splits a hot satellite otherwise.
     """
     rows = canonical.where(F.col("satellite_id").isNotNull() & F.col("metrics").isNotNull()).select(
         "satellite_id", "ts", *[_clean(n).alias(n) for n in METRIC_FIELDS]
@@ -138,13 +139,22 @@ def anomaly_scores(
         F.count(F.lit(1)).alias("baseline_samples"),
         *[F.percentile_approx(n, [0.25, 0.5, 0.75], accuracy).alias(f"q_{n}") for n in SCORED_READINGS],
     )
-    joined = rows.join(baseline, "satellite_id")
+    baseline = tables.materialize(baseline, "anomaly-baseline")
+    spread = {n: (F.col(f"q_{n}")[2] - F.col(f"q_{n}")[0]) / F.lit(_IQR_TO_SIGMA) for n in SCORED_READINGS}
+    fleet = baseline.agg(
+        *[F.avg(F.col(f"q_{n}")[1]).alias(f"median_{n}") for n in SCORED_READINGS],
+        # Spread within satellites, and between them.
+        *[(F.avg(s * s) + F.var_pop(F.col(f"q_{n}")[1])).alias(f"variance_{n}") for n, s in spread.items()],
+    )
+    joined = rows.join(baseline, "satellite_id").crossJoin(F.broadcast(fleet))  # one row
+    own = F.col("baseline_samples") / (F.col("baseline_samples") + steady_samples)
     squares, counts = [], []
     for n in SCORED_READINGS:
-        q = F.col(f"q_{n}")
-        median = q[1]
+        median, variance = F.col(f"median_{n}"), F.col(f"variance_{n}")
+        median = F.coalesce(own * F.col(f"q_{n}")[1] + (1 - own) * median, median)
+        variance = F.coalesce(own * spread[n] * spread[n] + (1 - own) * variance, variance)
         floor = F.abs(median) * F.lit(_MIN_RELATIVE_SPREAD)
-        sigma = F.greatest((q[2] - q[0]) / F.lit(_IQR_TO_SIGMA), floor, F.lit(1e-9))
+        sigma = F.greatest(F.sqrt(variance), floor, F.lit(1e-9))
         z = (F.col(n) - median) / sigma
         squares.append(F.coalesce(z * z, F.lit(0.0)))
         counts.append(F.when(z.isNotNull(), 1).otherwise(0))
@@ -154,7 +164,7 @@ def anomaly_scores(
     n_used = counts[0]
     for c in counts[1:]:
         n_used = n_used + c
-    score = F.when((n_used > 0) & (F.col("baseline_samples") >= min_samples), F.sqrt(total / n_used))
+    score = F.when(n_used > 0, F.sqrt(total / n_used))
     return joined.select(
         "satellite_id",
         "ts",

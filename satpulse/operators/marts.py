@@ -219,6 +219,7 @@ def upsert_hours(stored: DataFrame, fresh_hours: DataFrame) -> DataFrame:
         fresh_hours.select(*columns, F.lit(1).alias("_fresh"))
     )
     by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min", F.col("_fresh").desc())
-    first_of_hour = F.lag("interval_60_min").over(by_sat).eqNullSafe(F.col("interval_60_min"))
-    kept = tagged.withColumn("_repeat", first_of_hour).where(~F.col("_repeat")).select(*columns)
+    same_hour = F.lag("interval_60_min").over(by_sat).eqNullSafe(F.col("interval_60_min"))
+    replaced = same_hour & F.lag("_fresh").over(by_sat).isNotNull()  # a first row follows nothing
+    kept = tagged.withColumn("_repeat", replaced).where(~F.col("_repeat")).select(*columns)
     return with_grad(kept)

@@ -32,9 +32,9 @@ DOCUMENTED_LIMITS = Limits(temperature_change=5.0, speed_high=7.9)
 
 # Alert descriptions, one fixed sentence per rule.
 DESCRIPTIONS = {
-    "high_temperature": "🚨the temperature has exceeded the threshold value🚨",
-    "rapid_temperature_change": "🚨rapid temperature change🚨",
-    "speed_out_of_band": "🚨abnormal decline or accelaration detected🚨",
+    "high_temperature": "Overheating: hourly reading above the limit",
+    "rapid_temperature_change": "Thermal swing: reading far from the hour before",
+    "speed_out_of_band": "Orbital speed left its allowed band",
 }
 RULE_ORDER = {"high_temperature": 1, "rapid_temperature_change": 2, "speed_out_of_band": 3}
 

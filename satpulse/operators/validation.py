@@ -60,8 +60,10 @@ def check_temperature_mart(temperature: DataFrame) -> DataFrame:
     The stored hours per satellite are bounded by elapsed time, so the
     previous-hour window per satellite stays small.
     """
-    by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min")
-    expected = F.round(F.col("temperature_c") - F.lag("temperature_c").over(by_sat), 2)
+    # The range ends before the row's own hour, so a repeated hour isn't compared with its copy.
+    hour = F.unix_micros(F.col("interval_60_min"))
+    earlier = Window.partitionBy("satellite_id").orderBy(hour).rangeBetween(Window.unboundedPreceding, -1)
+    expected = F.round(F.col("temperature_c") - F.last("temperature_c").over(earlier), 2)
     off_hour = F.unix_micros(F.col("interval_60_min")) % F.lit(3600 * 1_000_000) != 0
     rows = temperature.withColumn("_copies", _repeat_count(["satellite_id", "interval_60_min"])).withColumn(
         "_expected", expected

@@ -51,12 +51,13 @@ def late_telemetry_rows(spark: SparkSession, tables_dir: str, allowed_seconds: i
     """
     raw = tables.read_raw(spark, _raw_path(tables_dir))
     arrivals = to_canonical(raw).select(
-        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.row_index").alias("row_index"),
         "satellite_id",
         "ts",
     )
-    return series.late_rows(arrivals, allowed_seconds)
+    late = series.late_rows(arrivals, allowed_seconds)
+    return late.withColumn("source_file", F.substring_index("source_file", "/", -1))
 
 
 def satellite_latest_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,19 +182,12 @@ def telemetry_object_store_io(spark: SparkSession, tables_dir: str, out_uri: str
     object-store credentials and endpoints come from the session's
     ``spark.hadoop.fs.*`` settings.  Returns each mart's URI and row count.
     """
-    raw_uri = _as_uri(_raw_path(tables_dir))
-    target = _as_uri(_out(spark, out_uri, "object-store"))
-    paths = write_marts(tables.read_raw(spark, raw_uri), target)
+    paths = write_marts(tables.read_raw(spark, _raw_path(tables_dir)), _out(spark, out_uri, "object-store"))
     counts = [
-        spark.read.parquet(uri).select(F.lit(name).alias("mart"), F.lit(uri).alias("uri"))
+        spark.read.parquet(uri).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), F.lit(uri).alias("uri"), "rows")
         for name, uri in paths.items()
     ]
-    stacked = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return stacked.groupBy("mart", "uri").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def _as_uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def battery_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

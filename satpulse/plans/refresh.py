@@ -69,13 +69,16 @@ def temperature_mart_refresh(spark: SparkSession, tables_dir: str, out_dir: str
 def telemetry_marts_calculation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh all three marts in one run and report the rows each now holds."""
     paths = write_marts(_raw(spark, tables_dir), _out(spark, out_dir, "marts"))
+    stored = {
+        "altitude": tables.read_altitude_mart(spark, paths["altitude"]),
+        "speed": tables.read_speed_mart(spark, paths["speed"]),
+        "temperature": tables.read_temperature_mart(spark, paths["temperature"]),
+    }
+    # Counted one by one, so that an empty mart reports 0.
     counts = [
-        tables.read_altitude_mart(spark, paths["altitude"]).select(F.lit("altitude").alias("mart")),
-        tables.read_speed_mart(spark, paths["speed"]).select(F.lit("speed").alias("mart")),
-        tables.read_temperature_mart(spark, paths["temperature"]).select(F.lit("temperature").alias("mart")),
+        mart.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows") for name, mart in stored.items()
     ]
-    stacked = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return stacked.groupBy("mart").agg(F.count(F.lit(1)).alias("rows"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def anomaly_detection(spark: SparkSession, tables_dir: str, limits: rules.Limits = rules.Limits()) -> DataFrame:

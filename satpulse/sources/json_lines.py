@@ -32,10 +32,10 @@ CANONICAL_LINE_COLUMNS = ["source_file", "line_no", "satellite_id", "ts", "metri
 LINE_KEY = ["source_file", "line_no"]
 
 
-# Strict reading of a line as a JSON object, used where the lenient key scan
-# would accept single-quoted names or strings.
+# Strict reading of a line as a JSON object: no single quotes, no NaN.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ANY_OBJECT = T.MapType(T.StringType(), T.StringType())
+_WRAPPED_OBJECT = "v map<string,string>"
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def line_reason(line: Column) -> Column:
@@ -43,12 +43,14 @@ def line_reason(line: Column) -> Column:
 
     Wrapped in brackets, the line must parse as an array of exactly one
     value, which rejects trailing text and several values on one line; the
-    value must be an object.  Lines containing a single quote are also
-    parsed strictly, since the lenient reader accepts single-quoted JSON.
+    value must be an object.  As a member of an outer object the line must
+    also read strictly, which rejects brackets that close early, raw control
+    characters and single-quoted JSON.
     """
     text = strip_ws(line)
     one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    strict = F.when(text.contains("'"), F.from_json(text, _ANY_OBJECT, _STRICT).isNotNull()).otherwise(F.lit(True))
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _WRAPPED_OBJECT, _STRICT)
+    strict = wrapped["v"].isNotNull()
     is_object = one_value & text.startswith("{") & text.endswith("}") & strict
     return F.when(line.isNull() | (text == ""), "empty").when(~is_object, "malformed")
 
@@ -72,7 +74,8 @@ def rejected_lines(tagged: DataFrame) -> DataFrame:
 
 
 def _as_double(text: Column) -> Column:
-    return strip_ws(text).try_cast("double")
+    number = strip_ws(text)
+    return F.when(number.rlike(_DECIMAL), number.try_cast("double"))
 
 
 def parse_valid_lines(tagged: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def parse_valid_lines(tagged: DataFrame) -> DataFrame:
 
 
 def ground_station(source_file: Column) -> Column:
-    """Ground station of a landed file: the name part before the first dash (``gs2`` in ``.../gs2-0000123.jsonl``)."""
+    """Ground station of a landed file: the name part before the last dash (``gs2`` in ``.../gs2-0000123.jsonl``)."""
     return F.regexp_extract(source_file, r"([^/]+)-[^/]*$", 1)
 
 

@@ -72,13 +72,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables, checkpoints and job outputs.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``setCheckpointDir``).  When neither is set, a ``satpulse-checkpoints``
-    folder under the session's warehouse directory is used, which on a
-    cluster lives on shared storage; it is then also made the session's
-    checkpoint folder, so ``DataFrame.checkpoint`` works.
+    ``setCheckpointDir``).  A cluster has to name it.  On a single machine a
+    ``satpulse-checkpoints`` folder under the session's warehouse directory is
+    used where neither is set; it is then also made the session's checkpoint
+    folder, so ``DataFrame.checkpoint`` works.
     """
     context = spark.sparkContext
     found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not found:
         found = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/satpulse-checkpoints"
     if not context.getCheckpointDir():

@@ -108,3 +108,23 @@ def test_edge_lines(spark):
     df = spark.createDataFrame([("f", i, text) for i, (text, _) in enumerate(lines)], "source_file string, line_no long, line string")
     got = {r.line_no: r.reason for r in json_lines.tag_lines(df).collect()}
     assert [got[i] for i in range(len(lines))] == [reason for _, reason in lines]
+
+
+def test_edge_lines(spark):
+    """Made-up lines that are almost one JSON object."""
+    from satpulse.sources import json_lines
+
+    good = ['{}', ' {"a": 1} ', '{"a": "it\'s"}', '{"a": {"b": [1, "]"]}}']
+    bad = ['{"a":1}][{"b":2}', '{"a":1}{"b":2}', '{"a":"x\ty"}', "{'a': 1}", '{"a": NaN}', '[{"a":1}]', '"a"', '{"a":1} x', '{"a":']
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "line_no long, line string")
+    got = {r.line_no: r.reason for r in lines.select("line_no", json_lines.line_reason(lines.line).alias("reason")).collect()}
+    assert got == {i: None if i < len(good) else "malformed" for i in range(len(good + bad))}
+
+
+def test_only_decimal_text_becomes_a_number(spark):
+    from satpulse.sources import json_lines
+
+    texts = ["12.5", " -3e2 ", ".5", "7.", "12.5f", "7d", "0x1p3", "NaN", "", None]
+    rows = spark.createDataFrame([(x,) for x in texts], "t string")
+    got = [r[0] for r in rows.select(json_lines._as_double(rows.t)).collect()]
+    assert got == [12.5, -300.0, 0.5, 7.0] + [None] * 6

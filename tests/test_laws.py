@@ -82,10 +82,16 @@ def test_anomaly_scores_match_numpy(spark, sf_small):
         for n in learning.SCORED_READINGS:
             values = np.array([clean(getattr(m, n)) for m in members if clean(getattr(m, n)) is not None])
             if len(values):
-                q = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
-                sigma = max((q[2] - q[0]) / 1.349, abs(q[1]) * 1e-3, 1e-9)
-                stats[n] = (q[1], sigma)
+                stats[n] = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
         baseline[sat] = (len(members), stats)
+    for n in learning.SCORED_READINGS:
+        known = {sat: (s[n][1], ((s[n][2] - s[n][0]) / 1.349) ** 2) for sat, (_, s) in baseline.items() if n in s}
+        medians, variances = np.array(list(known.values())).T
+        typical = np.array([medians.mean(), variances.mean() + medians.var()])
+        for sat, (n_rows, stats) in baseline.items():
+            own = n_rows / (n_rows + 30)
+            median, variance = own * np.array(known[sat]) + (1 - own) * typical if sat in known else typical
+            stats[n] = (median, max(math.sqrt(variance), abs(median) * 1e-3, 1e-9))
     checked = 0
     for r in got:
         n_rows, stats = baseline[r.satellite_id]
@@ -94,7 +100,7 @@ def test_anomaly_scores_match_numpy(spark, sf_small):
             for n in learning.SCORED_READINGS
             if clean(getattr(r, n)) is not None and n in stats
         ]
-        want = math.sqrt(sum(z * z for z in zs) / len(zs)) if zs and n_rows >= 30 else None
+        want = math.sqrt(sum(z * z for z in zs) / len(zs)) if zs else None
         if want is None:
             assert r.anomaly_score is None
         else:

@@ -23,7 +23,6 @@ _SCRIPT_STARTS = (0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x
                   0x3400, 0xAC00, 0xD7B0)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FLOOR = -20.0
-WORDS_KEPT = 200_000
 
 
 def script(word: str) -> int:
@@ -50,25 +49,29 @@ class Model:
                 for gram in _grams(word):
                     grams.setdefault(gram, np.zeros(len(self.langs)))[k] += n
         totals = sum(grams.values(), np.zeros(len(self.langs))) + 0.5 * len(grams) + 1
-        self.unseen = np.log(0.5 / totals)
-        self.grams = {gram: np.log((n + 0.5) / totals) for gram, n in grams.items()}
-        self.narrow = np.where(scripts >= least_share * np.maximum(1, scripts.sum(0)), 0.0, _FLOOR)
-        self.narrow[(self.narrow < 0).all(1)] = 0.0
+        narrow = np.where(scripts >= least_share * np.maximum(1, scripts.sum(0)), 0.0, _FLOOR)
+        narrow[(narrow < 0).all(1)] = 0.0
+        # Rows of scores: an unseen trigram, the scripts, nothing, and the trigrams.
+        self._nothing = 1 + len(narrow)
+        self._rows = {gram: self._nothing + 1 + i for i, gram in enumerate(grams)}
+        seen = [np.log((n + 0.5) / totals) for n in grams.values()]
+        self._scores = np.vstack([np.log(0.5 / totals), narrow, np.zeros(len(self.langs)), *seen])
         self.share = np.log(np.maximum(1, scripts.sum(0)) / max(1, scripts.sum()))
-        self._known: dict[str, tuple[np.ndarray, int]] = {}
-
-    def word(self, token: str) -> tuple[np.ndarray, int]:
-        """Scores of a token for each language, the best being 0, and its number of letters."""
-        if known := self._known.get(token):
-            return known
-        scores, letters = np.zeros(len(self.langs)), 0
-        for word in _LETTERS.findall(token.lower()):
-            letters += len(word)
-            scores += sum((self.grams.get(gram, self.unseen) for gram in _grams(word)), self.narrow[script(word)])
-        result = np.maximum(scores - scores.max(), _FLOOR), letters
-        if len(self._known) < WORDS_KEPT:
-            self._known[token] = result
-        return result
+
+    def words(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of each token for each language, the best being 0, and its number of letters."""
+        rows, starts, letters = [], [], []
+        for token in tokens:
+            starts.append(len(rows))
+            words = _LETTERS.findall(token.lower())
+            for word in words:
+                rows.append(1 + script(word))
+                rows += [self._rows.get(gram, 0) for gram in _grams(word)]
+            letters.append(sum(map(len, words)))
+            if not words:
+                rows.append(self._nothing)
+        scores = np.add.reduceat(self._scores[rows], starts) if tokens else np.zeros((0, len(self.langs)))
+        return np.maximum(scores - scores.max(1, keepdims=True), _FLOOR), np.array(letters, np.int64)
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word, given every word's scores."""
@@ -138,15 +141,13 @@ def languages(text: str | Column, model: Model, spark: SparkSession) -> Column:
     @F.arrow_udf("struct<lang:string, score:double, spans:array<struct<lang:string,words:int>>>")
     def identify(texts: pa.Array) -> pa.Array:
         model, rows = shared.value, []
-        for at in range(0, len(texts), 500):
+        for at in range(0, len(texts), 1000):
             if not model.langs:
-                rows += [{"lang": "und", "score": 0.0, "spans": []}] * len(texts.slice(at, 500))
+                rows += [{"lang": "und", "score": 0.0, "spans": []}] * len(texts.slice(at, 1000))
                 continue
-            split = pc.utf8_split_whitespace(pc.fill_null(texts.slice(at, 500), ""))
+            split = pc.utf8_split_whitespace(pc.fill_null(texts.slice(at, 1000), ""))
             words, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-            known = [model.word(word) for word in words.dictionary.to_pylist()]
-            scores = np.array([x for x, _ in known]).reshape(len(known), len(model.langs))
-            letters = np.array([n for _, n in known], np.int64)
+            scores, letters = model.words(words.dictionary.to_pylist())
             codes, offsets = words.indices.to_numpy(), offsets - offsets[0]
             rows += [_label(model, codes[a:b], scores, letters) for a, b in zip(offsets[:-1], offsets[1:])]
         return pa.array(rows, _RESULT)

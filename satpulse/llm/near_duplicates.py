@@ -32,9 +32,9 @@ SIMILAR_PERCENT = 85
 BANDS, ROWS = 20, 4
 #: MinHash samples in an odd sketch, and its bits.
 SAMPLES, BITS = 2048, 2048
-#: Pairs are confirmed on their sets if the sketches allow this similarity; it lies five standard
-#: errors of the estimate below SIMILAR_PERCENT.
-SKETCH_PERCENT = 77
+#: Pairs are confirmed on their sets unless the sketches show them this many standard errors, and
+#: one sample, below SIMILAR_PERCENT.
+STANDARD_ERRORS = 5
 #: A bucket's hubs in a round, as a multiple of those in the round before.
 HUB_GROWTH = 64
 
@@ -145,14 +145,26 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def sketches_allow(a: Column, b: Column) -> Column:
-    """Whether two sets look SKETCH_PERCENT similar by their odd sketches."""
-    size = BITS // 64
+    """Whether two sets may be SIMILAR_PERCENT similar by their odd sketches."""
+    size, similar = BITS // 64, SIMILAR_PERCENT / 100
     differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, size)), F.bit_count(a[0].bitwiseXOR(b[0])))
     apart = -BITS / 2 * F.log(F.greatest(1 - 2 * differing / BITS, F.lit(1 / BITS)))
-    # Sets just that similar have a union of this size, which fills so many ranges.
-    union = (a[size + 1] + b[size + 1]) / (1 + SKETCH_PERCENT / 100)
-    ranges = SAMPLES * (1 - F.exp(-union / SAMPLES))
-    return 50 * (a[size] + b[size] - apart) >= SKETCH_PERCENT * ranges
+    samples = a[size] + b[size]
+    shared = (samples - apart) / 2
+
+    def filled(n: Column) -> Column:
+        """Ranges that n hashes are expected to fill."""
+        return SAMPLES * (1 - F.exp(-n / SAMPLES))
+
+    # Sets just similar enough have a union of this size; both shared samples and bits vary by chance.
+    union = (a[size + 1] + b[size + 1]) / (1 + similar)
+    ranges = filled(union)
+    unlike = 2 * (1 - similar) * ranges
+    by_samples = similar * (1 - similar) * ranges * (1 - ranges / union)
+    by_bits = (BITS / 4 * (F.exp(4 * unlike / BITS) - 1) - unlike) / 4
+    # Hashes that fell into one range are missing from the samples and from what they should share.
+    expected = similar * ranges * samples / (filled(a[size + 1]) + filled(b[size + 1]))
+    return shared >= expected - 1 - STANDARD_ERRORS * F.sqrt(by_samples + by_bits)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+
 from satpulse.llm import near_duplicates
 from satpulse.llm.components import connected
 from tests.llm.odd_texts import documents, lower, odd_texts, words
@@ -46,6 +48,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     }
 
 
+def test_sketches_keep_sets_at_the_limit_and_drop_unlike_ones(spark):
+    rng = np.random.default_rng(6)
+
+    def pairs(union, shared, times):
+        for _ in range(times):
+            own = rng.integers(0, 1 << 64, union, np.uint64)
+            both = (own[:shared], own)
+            yield union, *(near_duplicates._odd_sketch(np.sort(x)).tolist() for x in both)
+
+    alike = [*pairs(7, 6, 300), *pairs(20, 17, 1000), *pairs(100, 85, 300), *pairs(4000, 3400, 50)]
+    unlike = [*pairs(100, 60, 100), *pairs(4000, 2600, 50)]
+    allowed = near_duplicates.sketches_allow
+    for rows, lost in ((alike, 0), (unlike, len(unlike))):
+        found = spark.createDataFrame(rows, "size int, a array<long>, b array<long>")
+        assert found.where(~allowed(found.a, found.b)).count() == lost
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = documents(spark, [text, "other", text.upper(), None, None, text])

@@ -36,6 +36,18 @@ LINES = T.StructType(
     ]
 )
 
+# Alerts appended for the notifier, which sets ``sent_at``.
+ALERT_OUTBOX = T.StructType(
+    [
+        T.StructField("run_at", T.TimestampType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("satellite_id", T.StringType()),
+        T.StructField("bucket_start", T.TimestampType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("sent_at", T.TimestampType()),
+    ]
+)
+
 ALTITUDE_MART = T.StructType(
     [
         T.StructField("satellite_id", T.StringType()),

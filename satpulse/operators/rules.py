@@ -80,6 +80,10 @@ def _out_of_band(low: float, high: float) -> Column:
     return (F.col("min_speed") < F.lit(low)) | (F.col("max_speed") > F.lit(high))
 
 
+def _speed_extreme(low: float) -> Column:
+    return F.when(F.col("min_speed") < F.lit(low), F.col("min_speed")).otherwise(F.col("max_speed"))
+
+
 def _latest_hour() -> list[Column]:
     return [F.col("interval_60_min").desc(), F.col("temperature_c").desc(), F.col("grad").desc()]
 
@@ -161,9 +165,7 @@ def rule_violations(temperature: DataFrame, speed: DataFrame, limits: Limits = L
         F.lit("speed_out_of_band").alias("rule"),
         "satellite_id",
         label_start(F.col("interval")).alias("bucket_start"),
-        F.when(F.col("min_speed") < F.lit(limits.speed_low), F.col("min_speed"))
-        .otherwise(F.col("max_speed"))
-        .alias("value"),
+        _speed_extreme(limits.speed_low).alias("value"),
     )
     return temperature_rows.unionByName(band)
 
@@ -173,3 +175,28 @@ def violation_counts_daily(violations: DataFrame) -> DataFrame:
     return violations.groupBy("rule", "satellite_id", utc_date(F.col("bucket_start")).alias("day")).agg(
         F.count(F.lit(1)).alias("violations")
     )
+
+
+def report_alerts(report: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """One alert per row of an anomaly report, with ``bucket_start`` and ``value`` as in ``rule_violations``."""
+    value = (
+        F.when(F.col("rule") == "high_temperature", F.col("temperature_c"))
+        .when(F.col("rule") == "rapid_temperature_change", F.col("grad"))
+        .otherwise(_speed_extreme(limits.speed_low))
+    )
+    start = F.coalesce("interval_60_min", label_start(F.col("interval")))
+    return report.select("rule", "satellite_id", start.alias("bucket_start"), value.alias("value"))
+
+
+def pending_alerts(alerts: DataFrame, outbox: DataFrame) -> DataFrame:
+    """``alerts`` that were never sent, with the time they were first raised (NULL if new).
+
+    An alert is known by its rule, satellite and bucket, NULL equal to NULL.
+    """
+    keys = ["rule", "satellite_id", "bucket_start"]
+    known = outbox.groupBy(*[F.col(k).alias(f"known_{k}") for k in keys]).agg(
+        F.min("run_at").alias("first_raised"), F.count("sent_at").alias("times_sent")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]
+    unsent = F.coalesce("times_sent", F.lit(0)) == 0
+    return alerts.join(known, same, "left").where(unsent).select(*keys, "value", "first_raised")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satpulse.operators import approx, learning, marts, rules, series, validation
+from satpulse.operators import approx, freshness, learning, marts, rules, series, validation
 from satpulse.operators.canonical import to_canonical
 from satpulse.plans.refresh import write_marts
 from satpulse.sources import json_lines, tables
@@ -106,6 +106,28 @@ def stored_mart_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate_marts(temperature, speed)
 
 
+def mart_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per satellite, how far the stored marts lag behind its newest raw sample."""
+    return freshness.mart_freshness(*_stored_marts(spark, tables_dir), _canonical(spark, tables_dir))
+
+
+def alert_outbox_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts still to be sent, one per rule and satellite; unchanged alerts are not sent again.
+
+    Writes the outbox anew under ``out_dir``: the alerts sent so far, and the pending ones.
+    """
+    outbox = tables.read_alert_outbox(spark, tables.table_path(tables_dir, tables.OUTBOX_TABLE))
+    alerts = rules.report_alerts(rules.anomaly_report(*_stored_marts(spark, tables_dir)))
+    pending = tables.materialize(rules.pending_alerts(alerts, outbox), "pending-alerts")
+    raised = pending.select(
+        F.coalesce("first_raised", F.current_timestamp()).alias("run_at"),
+        "rule", "satellite_id", "bucket_start", "value", F.lit(None).cast("timestamp").alias("sent_at"),
+    )
+    sent = outbox.where(F.col("sent_at").isNotNull())
+    tables.overwrite(sent.unionByName(raised), f"{_out(spark, out_dir, 'alerts')}/{tables.OUTBOX_TABLE}.parquet")
+    return pending
+
+
 class InvalidMartError(RuntimeError):
     """Raised when stored marts break their invariants and rules must not run."""
 

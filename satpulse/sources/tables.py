@@ -18,6 +18,7 @@ RAW_TABLE = "telemetry_raw"
 LINES_TABLE = "telemetry_lines"
 TEMPERATURE_TABLE = "temperature_hourly"
 SPEED_TABLE = "speed_quarter_hourly"
+OUTBOX_TABLE = "alert_outbox"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -52,6 +53,10 @@ def read_altitude_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.ALTITUDE_MART).parquet(path)
 
 
+def read_alert_outbox(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schema.ALERT_OUTBOX).parquet(path)
+
+
 def read_canonical(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.CANONICAL).parquet(path)
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from satpulse.operators import marts
+from satpulse.functions import schema
+from satpulse.operators import rules
 from satpulse.sources import tables
 from satpulse.streaming import json_ingest
 from satpulse.streaming import marts as stream_marts
@@ -34,7 +35,7 @@ def speed_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
         spark, landed(tables_dir, tables.RAW_TABLE), f"{base}/speed_mart", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return stream_marts.read_mart(spark, f"{base}/speed_mart", marts.SPEED_COLUMNS)
+    return stream_marts.read_stored(spark, f"{base}/speed_mart", schema.SPEED_MART)
 
 
 def temperature_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def temperature_mart_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         spark, landed(tables_dir, tables.RAW_TABLE), f"{base}/temperature_mart", f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return stream_marts.read_mart(spark, f"{base}/temperature_mart", marts.TEMPERATURE_COLUMNS)
+    return stream_marts.read_stored(spark, f"{base}/temperature_mart", schema.TEMPERATURE_MART)
 
 
 def anomaly_alerting_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def anomaly_alerting_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         spark, landed(tables_dir, tables.RAW_TABLE), base, f"{base}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/rules")
+    none = [spark.createDataFrame([], mart) for mart in (schema.TEMPERATURE_MART, schema.SPEED_MART)]
+    return stream_marts.read_stored(spark, f"{base}/rules", rules.anomaly_report(*none).schema)
 
 
 def json_ingest_stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from satpulse.functions import schema
 from satpulse.functions.timecols import HOUR_SECONDS, bucket_label, floor_to, utc_date
@@ -33,11 +34,11 @@ STAMP = "last_batch"
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Canonical telemetry from raw Parquet files arriving under ``source`` (a folder or glob),
-    each row stamped with its micro-batch time."""
+    each row stamped with its micro-batch time in epoch microseconds, which no time zone alters."""
     reader = spark.readStream.schema(schema.RAW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return to_canonical(reader.parquet(source)).withColumn("stamp", F.current_timestamp())
+    return to_canonical(reader.parquet(source)).withColumn("stamp", F.unix_micros(F.current_timestamp()))
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -62,9 +63,14 @@ def write_changed_days(rows: DataFrame, path: str) -> None:
     touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
-def read_mart(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A day-partitioned mart with its own columns only."""
-    return spark.read.parquet(path).select(*columns)
+def read_stored(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """A streaming job's stored table with the given columns; empty if no batch had a usable row."""
+    try:
+        return spark.read.parquet(path).select(*columns.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
 
 
 def speed_state(canonical: DataFrame) -> DataFrame:
@@ -231,11 +237,7 @@ def start_alerting_stream(
         report = rules.anomaly_report(
             temperature.select(*marts.TEMPERATURE_COLUMNS), speed.select(*marts.SPEED_COLUMNS), limits
         ).checkpoint()
-        try:
-            previous = spark.read.parquet(rules_path).select(*report.columns)
-        except AnalysisException:
-            previous = None
-        changed = report if previous is None else report.exceptAll(previous)
+        changed = report.exceptAll(read_stored(spark, rules_path, report.schema))
         messages = alerts.alert_messages(changed).checkpoint()
         if not messages.isEmpty():
             tables.overwrite(messages, f"{outbox}/batch_id={work.batch_id}")

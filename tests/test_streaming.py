@@ -79,6 +79,14 @@ def test_alerting_stream_final_rules(spark, raw_rounds):
     assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
 
 
+def test_streams_without_usable_times_give_empty_tables(spark, sf_small, out_dir):
+    raw = tables.read_raw(spark, tables.table_path(sf_small, tables.RAW_TABLE)).limit(5)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(raw.withColumn("timestamp", F.lit("NaT")).withColumn("_x", F.lit(1)), landing, "telemetry_raw", [F.lit(True)], "_x")
+    for job in (streams.speed_mart_stream, streams.temperature_mart_stream, streams.anomaly_alerting_stream):
+        assert job(spark, landing, f"{out_dir}/{job.__name__}").collect() == []
+
+
 def test_json_ingest_loads_each_line_once(spark, sf_small):
     lines = tables.read_lines(spark, tables.table_path(sf_small, tables.LINES_TABLE))
     staging = tempfile.mkdtemp(prefix="lines-rounds-")

@@ -181,7 +181,8 @@ def anomaly_detection_history(spark: SparkSession, tables_dir: str, out_dir: str
 
 def satellite_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Behaviour groups of satellites from their reading profiles (k-means)."""
-    return learning.cluster_satellites(learning.satellite_profiles(_canonical(spark, tables_dir)), k=k)
+    profiles = tables.materialize(learning.satellite_profiles(_canonical(spark, tables_dir)), "satellite-profiles")
+    return learning.cluster_satellites(profiles, k=k)
 
 
 def warning_status_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

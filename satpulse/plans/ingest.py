@@ -76,9 +76,11 @@ def _load_lines(spark: SparkSession, tables_dir: str, base: str) -> tuple[str, s
     """Validate and parse each landed line once, then write both outputs from it.
 
     The tagged lines are persisted, not checkpointed: a lost executor's
-    blocks are recomputed from the landing.
+    blocks are recomputed from the landing.  Only rejected lines keep their text.
     """
-    tagged = json_lines.tag_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = json_lines.tag_lines(_lines(spark, tables_dir))
+    tagged = tagged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     canonical_path, rejects_path = f"{base}/telemetry", f"{base}/rejects"
     try:
         tables.overwrite(json_lines.parse_valid_lines(tagged), canonical_path)
@@ -96,15 +98,16 @@ def raw_telemetry_load_json(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def telemetry_lines_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines that are empty or not one JSON object, with the reason."""
-    _, rejects_path = _load_lines(spark, tables_dir, _out(spark, out_dir, "json-load"))
-    return spark.read.parquet(rejects_path)
+    path = f"{_out(spark, out_dir, 'line-rejects')}/rejects"
+    tables.overwrite(json_lines.rejected_lines(json_lines.tag_lines(_lines(spark, tables_dir))), path)
+    return spark.read.parquet(path)
 
 
 def telemetry_union_landings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Canonical telemetry from both landings, without exact repeats."""
     from_parquet = canon.to_canonical(_raw(spark, tables_dir))
     tagged = json_lines.tag_lines(_lines(spark, tables_dir))
-    from_json = json_lines.parse_valid_lines(tagged).select(*schema.CANONICAL.fieldNames())
+    from_json = json_lines.convert_valid_lines(tagged).select(*schema.CANONICAL.fieldNames())
     combined = from_parquet.unionByName(from_json).dropDuplicates()
     path = f"{_out(spark, out_dir, 'union')}/telemetry"
     tables.overwrite(combined, path)

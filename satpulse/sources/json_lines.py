@@ -78,14 +78,14 @@ def _as_double(text: Column) -> Column:
     return F.when(number.rlike(_DECIMAL), number.try_cast("double"))
 
 
-def parse_valid_lines(tagged: DataFrame) -> DataFrame:
-    """Canonical telemetry of the valid lines, keyed by file and line number."""
+def convert_valid_lines(tagged: DataFrame) -> DataFrame:
+    """Canonical telemetry of the valid lines with their file and line number, copies included."""
     parsed = tagged.where(F.col("reason").isNull()).select("source_file", "line_no", "r")
     metrics = F.when(
         F.col("r.metrics").isNotNull(),
         F.struct(*[_as_double(F.col(f"r.metrics.{n}")).alias(n) for n in METRIC_FIELDS]),
     )
-    converted = parsed.select(
+    return parsed.select(
         "source_file",
         "line_no",
         F.col("r.satellite_id").alias("satellite_id"),
@@ -93,7 +93,11 @@ def parse_valid_lines(tagged: DataFrame) -> DataFrame:
         metrics.alias("metrics"),
         F.col("r.status").alias("status"),
     )
-    return converted.dropDuplicates(LINE_KEY)
+
+
+def parse_valid_lines(tagged: DataFrame) -> DataFrame:
+    """Canonical telemetry of the valid lines, keyed by file and line number."""
+    return convert_valid_lines(tagged).dropDuplicates(LINE_KEY)
 
 
 def ground_station(source_file: Column) -> Column:

@@ -17,10 +17,10 @@ LANDED = T.StructType([*schema.CANONICAL.fields, T.StructField("date", T.DateTyp
 def land_by_date(canonical: DataFrame, path: str) -> None:
     """Write canonical rows partitioned by the UTC date of ``ts``.
 
-    Rows without a time land in the NULL-date partition.  The writer sorts
-    each task's rows by date, so it keeps one file open at a time.
+    Rows without a time land in the NULL-date partition.  Rows are gathered by
+    date first, so a date has few files; adaptive execution splits large dates.
     """
-    dated = canonical.withColumn("date", utc_date(F.col("ts")))
+    dated = canonical.withColumn("date", utc_date(F.col("ts"))).hint("rebalance", "date")
     tables.overwrite(dated, path, partition_by=["date"])
 
 

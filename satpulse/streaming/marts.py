@@ -6,22 +6,23 @@ late row simply updates its bucket when it arrives; progress and state live
 in the query's checkpoint, so a stopped and restarted job neither loses nor
 double-counts a row.
 
-Every row is stamped with its micro-batch time (``current_timestamp()`` is
-fixed per micro-batch and reused when Spark replays one), and each bucket's
-state keeps its latest stamp.  After a batch, only the mart's day
-partitions holding a bucket that changed in that batch are rewritten, from
-the full aggregate state.  A replayed batch rewrites the same days from the
-same state, which also repairs a write that failed half-way.  Marts are
-stored partitioned by ``day``, the UTC date of the bucket start.
+A micro-batch hands on only the buckets it changed.  They are merged by key
+into the day partitions that hold them, and only those partitions are
+rewritten.  The merged rows are stored beside the checkpoint first, so a
+batch that is replayed after a failure finishes the same write, whatever
+state the mart was left in.  Marts are stored partitioned by ``day``, the
+UTC date of the bucket start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from satpulse.functions import schema
 from satpulse.functions.timecols import HOUR_SECONDS, bucket_label, floor_to, utc_date
@@ -29,16 +30,12 @@ from satpulse.operators import alerts, marts, rules
 from satpulse.operators.canonical import to_canonical
 from satpulse.sources import tables
 
-STAMP = "last_batch"
-
-
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Canonical telemetry from raw Parquet files arriving under ``source`` (a folder or glob),
-    each row stamped with its micro-batch time in epoch microseconds, which no time zone alters."""
+    """Canonical telemetry from raw Parquet files arriving under ``source`` (a folder or glob)."""
     reader = spark.readStream.schema(schema.RAW)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return to_canonical(reader.parquet(source)).withColumn("stamp", F.unix_micros(F.current_timestamp()))
+    return to_canonical(reader.parquet(source))
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -47,140 +44,137 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def newest_stamp(state: DataFrame):
-    """The newest micro-batch stamp in the state: one scalar from one aggregate."""
-    return state.agg(F.max(STAMP)).first()[0]
-
-
-def write_changed_days(rows: DataFrame, path: str) -> None:
-    """Overwrite the day partitions of ``path`` holding a row flagged ``_changed``.
-
-    ``rows`` is the whole mart with ``day`` and ``_changed`` columns.  The
-    changed days are bounded by the calendar span, so they are broadcast.
-    """
-    days = rows.where(F.col("_changed")).select("day").distinct()
-    touched = rows.join(F.broadcast(days), "day", "left_semi").drop("_changed")
-    touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-
-
 def read_stored(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """A streaming job's stored table with the given columns; empty if no batch had a usable row."""
+    """A streaming job's stored table with the given columns; empty if nothing was stored yet."""
     try:
-        return spark.read.parquet(path).select(*columns.names)
+        return spark.read.schema(columns).parquet(path).select(*columns.names)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], columns)
 
 
+def _by_day(mart: StructType) -> StructType:
+    return StructType([*mart.fields]).add("day", DateType())
+
+
+def staged(
+    spark: SparkSession, folder: str, batch_id: int, make: Callable[[], dict[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """The tables of ``make()``, stored under ``folder`` before the batch changes anything else.
+
+    A batch that is replayed after this point gets the stored tables again:
+    its first run may have left the marts half-written, so they can't be
+    merged anew.
+    """
+    done = read_stored(spark, f"{folder}/done", StructType().add("batch_id", LongType()).add("name", "string"))
+    names = [row.name for row in done.where(F.col("batch_id") == batch_id).collect()]
+    if not names:
+        made = make()
+        for name, rows in made.items():
+            tables.overwrite(rows, f"{folder}/{name}")
+        names = [*made]
+        finished = spark.createDataFrame([(batch_id, name) for name in names], done.schema)
+        tables.overwrite(finished.coalesce(1), f"{folder}/done")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+
+
+def merged_days(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of the days that ``changed`` touches, with the changed rows in place."""
+    days = [row.day for row in changed.select("day").distinct().collect()]  # no more than the calendar has
+    return marts.upsert(stored.where(F.col("day").isin(days)), changed, keys)
+
+
+def write_days(rows: DataFrame, path: str) -> None:
+    """Replace the day partitions of ``path`` that ``rows`` holds; large days get several files."""
+    writer = rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day").parquet(path)
+
+
 def speed_state(canonical: DataFrame) -> DataFrame:
-    """Speed aggregates per satellite and 15-minute bucket, with the bucket's latest stamp."""
+    """Speed aggregates per satellite and 15-minute bucket."""
     rows = canonical.where(F.col("ts").isNotNull()).select(
         "satellite_id",
         floor_to(F.col("ts"), marts.QUARTER_HOUR).alias("bucket_start"),
         F.col("metrics.speed_km_s").alias("speed"),
-        "stamp",
     )
     return rows.groupBy("satellite_id", "bucket_start").agg(
-        F.avg("speed").alias("avg_speed"),
-        F.max("speed").alias("max_speed"),
-        F.min("speed").alias("min_speed"),
-        F.max("stamp").alias(STAMP),
+        F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"), F.min("speed").alias("min_speed")
     )
 
 
 def hourly_state(canonical: DataFrame) -> DataFrame:
-    """First temperature reading per satellite and hour, with the hour's latest stamp."""
+    """Per satellite and hour, the first temperature reading and the speed aggregates of each quarter.
+
+    One stateful aggregation feeds both marts.
+    """
     rows = canonical.where(F.col("ts").isNotNull()).select(
-        "satellite_id", "ts", F.col("metrics.temperature_c").alias("v"), "stamp"
-    )
-    keyed = rows.select(
         "satellite_id",
         floor_to(F.col("ts"), HOUR_SECONDS).alias("interval_60_min"),
-        F.struct("ts", "v").alias("reading"),
-        "stamp",
-    )
-    return keyed.groupBy("satellite_id", "interval_60_min").agg(
-        F.min("reading").alias("first"), F.max("stamp").alias(STAMP)
+        F.pmod(F.floor(F.unix_seconds("ts") / marts.QUARTER_HOUR), F.lit(4)).alias("quarter"),
+        F.col("metrics.speed_km_s").alias("speed"),
+        F.struct("ts", F.col("metrics.temperature_c").alias("v")).alias("reading"),
     )
 
+    def quarter(i: int):
+        inside = F.col("quarter") == i
+        speed = F.when(inside, F.col("speed"))
+        return F.struct(
+            F.lit(i).alias("quarter"),
+            F.count_if(inside).alias("samples"),
+            F.avg(speed).alias("avg_speed"),
+            F.max(speed).alias("max_speed"),
+            F.min(speed).alias("min_speed"),
+        )
 
-def quarter_state(canonical: DataFrame) -> DataFrame:
-    """Speed aggregates and first temperature per satellite and 15-minute bucket, stamped.
-
-    One stateful aggregation feeds both marts: an hour's first reading is
-    the earliest of its quarters' first readings.
-    """
-    rows = canonical.where(F.col("ts").isNotNull()).select(
-        "satellite_id", "ts", F.col("metrics.speed_km_s").alias("speed"),
-        F.col("metrics.temperature_c").alias("v"), "stamp",
+    return rows.groupBy("satellite_id", "interval_60_min").agg(
+        F.min("reading").alias("first"), F.array(*[quarter(i) for i in range(4)]).alias("quarters")
     )
-    keyed = rows.select(
-        "satellite_id",
-        floor_to(F.col("ts"), marts.QUARTER_HOUR).alias("bucket_start"),
-        "speed",
-        F.struct("ts", "v").alias("reading"),
-        "stamp",
-    )
-    return keyed.groupBy("satellite_id", "bucket_start").agg(
-        F.avg("speed").alias("avg_speed"),
-        F.max("speed").alias("max_speed"),
-        F.min("speed").alias("min_speed"),
-        F.min("reading").alias("first"),
-        F.max("stamp").alias(STAMP),
+
+
+def quarters_of(hours: DataFrame) -> DataFrame:
+    """The 15-minute buckets with samples in ``hourly_state``, as ``speed_state`` has them."""
+    start = F.unix_micros("interval_60_min") + F.col("q.quarter").cast("long") * F.lit(marts.QUARTER_HOUR * 1_000_000)
+    quarters = hours.select("satellite_id", "interval_60_min", F.explode("quarters").alias("q")).where("q.samples > 0")
+    return quarters.select(
+        "satellite_id", F.timestamp_micros(start).alias("bucket_start"), "q.avg_speed", "q.max_speed", "q.min_speed"
     )
 
 
-def speed_rows(state: DataFrame, newest) -> DataFrame:
-    """Speed mart rows from speed state, with ``day`` and the ``_changed`` flag."""
-    return state.select(
+def merged_speed(spark: SparkSession, buckets: DataFrame, mart_path: str) -> DataFrame:
+    """The days of the speed mart that ``buckets`` change, with these in place."""
+    changed = buckets.select(
         "satellite_id",
         bucket_label(F.col("bucket_start"), marts.QUARTER_HOUR).alias("interval"),
         "avg_speed",
         "max_speed",
         "min_speed",
         utc_date(F.col("bucket_start")).alias("day"),
-        (F.col(STAMP) == F.lit(newest)).alias("_changed"),
     )
+    return merged_days(read_stored(spark, mart_path, _by_day(schema.SPEED_MART)), changed, ["satellite_id", "interval"])
 
 
-def temperature_rows(hourly: DataFrame, newest) -> DataFrame:
-    """Temperature mart rows from hourly state, with ``day`` and the ``_changed`` flag.
+def merged_temperature(spark: SparkSession, hours: DataFrame, mart_path: str) -> DataFrame:
+    """The days of the temperature mart that new first readings change, with these in place.
 
-    An hour is changed when its first reading may have changed, or when the
-    satellite's previous hour did (its ``grad`` depends on it).  Hourly rows
-    per satellite are bounded by elapsed time, so the window stays small.
+    ``grad`` is computed anew for the satellites in ``hours``.  A late hour
+    changes its successor too, which may lie days ahead.
     """
-    by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min")
-    changed = F.col(STAMP) == F.lit(newest)
-    marked = hourly.select(
-        "satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"), changed.alias("changed")
-    )
-    return marked.select(
-        "satellite_id",
-        "interval_60_min",
-        "temperature_c",
-        F.round(F.col("temperature_c") - F.lag("temperature_c").over(by_sat), 2).alias("grad"),
-        utc_date(F.col("interval_60_min")).alias("day"),
-        (F.col("changed") | F.coalesce(F.lag("changed").over(by_sat), F.lit(False))).alias("_changed"),
-    )
-
-
-def hourly_from_quarters(state: DataFrame) -> DataFrame:
-    return state.groupBy("satellite_id", floor_to(F.col("bucket_start"), HOUR_SECONDS).alias("interval_60_min")).agg(
-        F.min("first").alias("first"), F.max(STAMP).alias(STAMP)
-    )
+    stored = read_stored(spark, mart_path, _by_day(schema.TEMPERATURE_MART))
+    fresh = hours.select("satellite_id", "interval_60_min", F.col("first.v").alias("temperature_c"))
+    heard = fresh.select(F.col("satellite_id").alias("_heard")).distinct()
+    own = stored.join(heard, F.col("satellite_id").eqNullSafe(F.col("_heard")), "left_semi").drop("day")
+    changed = marts.upsert_hours(own, fresh).exceptAll(own).withColumn("day", utc_date(F.col("interval_60_min")))
+    return merged_days(stored, changed, ["satellite_id", "interval_60_min"])
 
 
-def _with_state(batch: DataFrame, work) -> None:
-    """Run ``work(state, newest)`` on a micro-batch's aggregate state.
+def _changes(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
+    """The buckets a batch changed, read from the state store once.
 
-    Each use of the state reads it from the state store again, which costs
-    a scan of the state, not of the raw input.
+    A replayed batch has to read them too, or Spark can't commit its state.
     """
-    newest = newest_stamp(batch)
-    if newest is not None:
-        work(batch, newest)
+    tables.overwrite(batch, f"{folder}/changes")
+    return spark.read.schema(batch.schema).parquet(f"{folder}/changes")
 
 
 def start_speed_mart_stream(
@@ -188,12 +182,14 @@ def start_speed_mart_stream(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the day-partitioned speed mart at ``mart_path`` equal to the refresh over all rows seen."""
-    state = speed_state(raw_stream(spark, source, files_per_batch))
+    state, folder = speed_state(raw_stream(spark, source, files_per_batch)), f"{checkpoint}/merge"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _with_state(batch, lambda s, newest: write_changed_days(speed_rows(s, newest), mart_path))
+        buckets = _changes(spark, batch, folder)
+        ready = staged(spark, folder, batch_id, lambda: {"speed": merged_speed(spark, buckets, mart_path)})
+        write_days(ready["speed"], mart_path)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def start_temperature_mart_stream(
@@ -205,12 +201,15 @@ def start_temperature_mart_stream(
     A late row that becomes its hour's first sample changes that hour and
     the satellite's next hour (its ``grad``); both days are rewritten.
     """
-    state = hourly_state(raw_stream(spark, source, files_per_batch))
+    state = hourly_state(raw_stream(spark, source, files_per_batch)).drop("quarters")
+    folder = f"{checkpoint}/merge"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _with_state(batch, lambda s, newest: write_changed_days(temperature_rows(s, newest), mart_path))
+        hours = _changes(spark, batch, folder)
+        ready = staged(spark, folder, batch_id, lambda: {"temperature": merged_temperature(spark, hours, mart_path)})
+        write_days(ready["temperature"], mart_path)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def start_alerting_stream(
@@ -225,29 +224,34 @@ def start_alerting_stream(
     the same folder, so no message is published twice.
     """
     tables.shared_dir(spark)
-    state = quarter_state(raw_stream(spark, source, files_per_batch))
+    state, folder = hourly_state(raw_stream(spark, source, files_per_batch)), f"{checkpoint}/merge"
     speed_path, temperature_path = f"{out_dir}/speed_mart", f"{out_dir}/temperature_mart"
     rules_path, outbox = f"{out_dir}/rules", f"{out_dir}/outbox"
 
-    def work(quarters: DataFrame, newest) -> None:
-        speed = speed_rows(quarters, newest)
-        temperature = temperature_rows(hourly_from_quarters(quarters), newest)
-        write_changed_days(speed, speed_path)
-        write_changed_days(temperature, temperature_path)
-        report = rules.anomaly_report(
-            temperature.select(*marts.TEMPERATURE_COLUMNS), speed.select(*marts.SPEED_COLUMNS), limits
-        ).checkpoint()
-        changed = report.exceptAll(read_stored(spark, rules_path, report.schema))
-        messages = alerts.alert_messages(changed).checkpoint()
-        if not messages.isEmpty():
-            tables.overwrite(messages, f"{outbox}/batch_id={work.batch_id}")
-        tables.overwrite(report, rules_path)
+    def evaluated() -> DataFrame:
+        temperature = read_stored(spark, temperature_path, schema.TEMPERATURE_MART)
+        return rules.anomaly_report(temperature, read_stored(spark, speed_path, schema.SPEED_MART), limits)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        work.batch_id = batch_id
-        _with_state(batch, work)
+        hours = _changes(spark, batch, folder)
+
+        def merge() -> dict[str, DataFrame]:
+            return {
+                "speed": merged_speed(spark, quarters_of(hours), speed_path),
+                "temperature": merged_temperature(spark, hours, temperature_path),
+                "published": read_stored(spark, rules_path, evaluated().schema),
+            }
+
+        ready = staged(spark, folder, batch_id, merge)
+        write_days(ready["speed"], speed_path)
+        write_days(ready["temperature"], temperature_path)
+        report = evaluated().checkpoint()
+        messages = alerts.alert_messages(report.exceptAll(ready["published"])).checkpoint()
+        if not messages.isEmpty():
+            tables.overwrite(messages, f"{outbox}/batch_id={batch_id}")
+        tables.overwrite(report, rules_path)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def start_watermarked_speed_stream(

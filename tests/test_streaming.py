@@ -5,12 +5,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from satpulse.operators import marts, rules
 from satpulse.operators.canonical import to_canonical
 from satpulse.plans import streams
 from satpulse.sources import json_lines, tables
+from satpulse.streaming import marts as stream_marts
 from tests.oracle import normalized
 
 
@@ -65,6 +67,49 @@ def test_temperature_mart_stream_late_rows(spark, raw_rounds):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+@pytest.mark.parametrize("job, mart", [
+    (streams.speed_mart_stream, marts.speed_mart),
+    (streams.temperature_mart_stream, marts.temperature_mart),
+])
+def test_a_batch_that_fails_while_it_writes_is_finished_later(spark, raw_rounds, monkeypatch, job, mart):
+    raw, first, second = raw_rounds
+    whole_write, writes = stream_marts.write_days, []
+
+    def write_half(rows, path):
+        writes.append(path)
+        if len(writes) == 2:  # the second round loses a part of each day and stops
+            whole_write(rows.where(F.xxhash64("satellite_id") % 2 == 0), path)
+            raise OSError("stopped in the middle")
+        whole_write(rows, path)
+
+    monkeypatch.setattr(stream_marts, "write_days", write_half)
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    os.link(first[0], os.path.join(landing, "telemetry_raw_a.parquet"))
+    job(spark, landing, out)
+    os.link(second[0], os.path.join(landing, "telemetry_raw_b.parquet"))
+    with pytest.raises(StreamingQueryException):
+        job(spark, landing, out)
+    got = job(spark, landing, out)
+    assert normalized(got.collect()) == normalized(mart(to_canonical(raw)).collect())
+
+
+def test_second_batch_publishes_only_changed_satellites(spark, out_dir):
+    def land(name, *rows):
+        sample = "named_struct('altitude_km', 500D, 'speed_km_s', 7.6D, 'battery_voltage', 28D, 'temperature_c', {}D, 'solar_flux', 1D)"
+        made = [f"SELECT '{i}' satellite_id, '{at}' timestamp, {sample.format(t)} metrics, 'NOMINAL' status" for i, at, t in rows]
+        spark.sql(" UNION ALL ".join(made)).coalesce(1).write.parquet(f"{out_dir}/landing/telemetry_raw_{name}.parquet")
+
+    def published():
+        streams.anomaly_alerting_stream(spark, f"{out_dir}/landing", f"{out_dir}/out")
+        stored = spark.read.parquet(f"{out_dir}/out/outbox")
+        return " ".join(row.message for row in stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).first()[0]).collect())
+
+    land("a", ("SAT-1", "2026-03-01T00:10:00Z", 60), ("SAT-2", "2026-03-01T00:10:00Z", 60))
+    assert "SAT-1" in (text := published()) and "SAT-2" in text
+    land("b", ("SAT-2", "2026-03-01T05:10:00Z", 61))
+    assert "SAT-2" in (text := published()) and "SAT-1" not in text
+
+
 def test_alerting_stream_final_rules(spark, raw_rounds):
     raw, first, second = raw_rounds
     out = tempfile.mkdtemp(prefix="alerting-out-")

@@ -14,6 +14,7 @@ so no link between different groups is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,13 +28,14 @@ from satpulse.llm.components import connected
 from satpulse.sources import tables
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
-#: Pairs as similar as SIMILAR_PERCENT share none of 20 bands of 4 values once in two million times.
-BANDS, ROWS = 20, 4
+#: Documents are near copies if their sets share this part of their union, unless callers ask for another.
+SIMILAR = 0.8
+#: MinHash values in a band, and how often pairs that are just similar enough may share no band.
+ROWS, MISSED = 4, 4e-7
 #: MinHash samples in an odd sketch, and its bits.
 SAMPLES, BITS = 2048, 2048
 #: Pairs are confirmed on their sets unless the sketches show them this many standard errors, and
-#: one sample, below SIMILAR_PERCENT.
+#: one sample, below the similarity asked for.
 STANDARD_ERRORS = 5
 #: A bucket's hubs in a round, as a multiple of those in the round before.
 HUB_GROWTH = 64
@@ -42,7 +44,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
-_ODD = np.random.default_rng(5).integers(1, 1 << 63, (2, BANDS * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -102,13 +103,24 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _band_keys(own: np.ndarray) -> np.ndarray:
-    least = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
+def n_bands(similar: float) -> int:
+    """Bands that sets need so that pairs of this similarity share none only once in 1 / MISSED times."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(similar**ROWS))) if similar < 1 else 1
+
+
+@lru_cache(maxsize=4)
+def _odd_factors(bands: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(1, 1 << 63, (2, bands * ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _band_keys(own: np.ndarray, bands: int) -> np.ndarray:
+    odd = _odd_factors(bands)
+    least = np.full(bands * ROWS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(own), 4096):
-        values = own[at : at + 4096, None] * _ODD[0]
+        values = own[at : at + 4096, None] * odd[0]
         least = np.minimum(least, values.min(0))
-    rows = _mix(least * _ODD[1]).reshape(BANDS, ROWS)
-    return _mix(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = _mix(least * odd[1]).reshape(bands, ROWS)
+    return _mix(rows.sum(1, dtype=np.uint64) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def _odd_sketch(own: np.ndarray) -> np.ndarray:
@@ -120,8 +132,9 @@ def _odd_sketch(own: np.ndarray) -> np.ndarray:
     return np.append(np.packbits(bits.astype(np.uint8)).view(np.int64), [len(samples), len(own)])
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` (equal for equal sets), ``bands`` and ``sketch``."""
+    bands = n_bands(similar)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_text.slices(batches, "text", 1 << 20):
@@ -133,7 +146,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array(np.concatenate([[0], np.cumsum([width * bool(len(s)) for s in sets])]), pa.int32()),
                     pa.array(np.concatenate([make(s) for s in full]) if full else np.zeros(0, np.int64)),
                 )
-                for make, width in ((_band_keys, BANDS), (_odd_sketch, BITS // 64 + 2))
+                for make, width in ((lambda s: _band_keys(s, bands), bands), (_odd_sketch, BITS // 64 + 2))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digest), *lists],
@@ -144,9 +157,9 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).mapInArrow(sign, schema)
 
 
-def sketches_allow(a: Column, b: Column) -> Column:
-    """Whether two sets may be SIMILAR_PERCENT similar by their odd sketches."""
-    size, similar = BITS // 64, SIMILAR_PERCENT / 100
+def sketches_allow(a: Column, b: Column, similar: float = SIMILAR) -> Column:
+    """Whether two sets may be ``similar`` by their odd sketches."""
+    size = BITS // 64
     differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, size)), F.bit_count(a[0].bitwiseXOR(b[0])))
     apart = -BITS / 2 * F.log(F.greatest(1 - 2 * differing / BITS, F.lit(1 / BITS)))
     samples = a[size] + b[size]
@@ -167,8 +180,8 @@ def sketches_allow(a: Column, b: Column) -> Column:
     return shared >= expected - 1 - STANDARD_ERRORS * F.sqrt(by_samples + by_bits)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar; ``texts`` has ``id`` and ``text``."""
+def confirmed(pairs: DataFrame, texts: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are ``similar``; ``texts`` has ``id`` and ``text``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow_text.slices(batches, "text_a", 1 << 20):
@@ -176,7 +189,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             keep = []
             for x, y in sets:
                 shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
+                keep.append(shared / (len(x) + len(y) - shared) >= similar)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -184,16 +197,16 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
-    Two documents are linked if their sets of shingles overlap by SIMILAR_PERCENT of their union.
+    Two documents are linked if their sets of shingles share at least ``similar`` of their union.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and the document with that id
     is kept.  Null and wordless texts are linked with nothing, and a null ``doc_id`` is a
     component of its own.  Rows with one ``doc_id`` should hold one text; repeated rows share
     their component.
     """
-    signed = tables.materialize(signatures(docs), "signatures")
+    signed = tables.materialize(signatures(docs, similar), "signatures")
     classes = tables.materialize(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("id")), "equal-sets"
     )
@@ -207,7 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     texts = tables.materialize(texts.join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
-    groups = _groups(members.join(sketches, "id"), wanted, texts)
+    groups = _groups(members.join(sketches, "id"), wanted, texts, similar)
     named = classes.join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component"))
     return signed.join(tables.materialize(named, "components"), "digest", "left").select(
         "doc_id",
@@ -217,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame) -> DataFrame:
+def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     """``id`` and ``group`` (the smallest id it is linked with) of all ``ids``."""
     groups = ids.withColumn("group", F.col("id"))
     members = tables.materialize(members.withColumn("group", F.col("id")), "round")
@@ -225,12 +238,12 @@ def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame) -> DataFrame:
     hubs, reach = F.col("id") == F.col("hub"), 2
     while not members.isEmpty():
         chosen = members.where(hubs).select("bucket", *[F.col(x).alias(f"hub_{x}") for x in ("id", "group", "sketch", "bands")])
-        near = (F.col("group") != F.col("hub_group")) & sketches_allow(F.col("sketch"), F.col("hub_sketch"))
+        near = (F.col("group") != F.col("hub_group")) & sketches_allow(F.col("sketch"), F.col("hub_sketch"), similar)
         # Near copies share most of their buckets, but meet in one of them only.
         near &= F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("bucket")
         met = members.join(tables.materialize(chosen, "hubs"), "bucket").where(near)
         pairs = met.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
-        links = tables.materialize(confirmed(tables.materialize(pairs, "pairs"), texts), "links")
+        links = tables.materialize(confirmed(tables.materialize(pairs, "pairs"), texts, similar), "links")
         joined = links.join(groups.toDF("a", "from"), "a").join(groups.toDF("b", "to"), "b").select("from", "to")
         groups = tables.materialize(_renamed(groups, connected(joined)), "groups")
         # Done are the buckets with one group left, and those whose members have all met.
@@ -249,7 +262,7 @@ def _renamed(groups: DataFrame, merged: DataFrame) -> DataFrame:
     return groups.join(new, "group", "left").select("id", F.coalesce("_new", "group").alias("group"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
-    found = near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept"))
+    found = near_duplicates(docs.select("doc_id", "text"), similar).where(~F.col("kept"))
     return docs.join(found.select(F.col("doc_id").alias("_copy")).distinct(), F.col("doc_id") == F.col("_copy"), "left_anti")

@@ -12,6 +12,8 @@ from satpulse.sources import tables
 
 #: Id that closes every document.
 END_ID = 2
+#: Part of their shingles that documents of a reported group share with a neighbour.
+GROUP_SIMILARITY = 0.85
 #: Verdicts by host and start of path.
 URL_RULES = {
     "com/": "allow",
@@ -69,7 +71,7 @@ def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies, and the document that stands for each."""
-    return near_duplicates.near_duplicates(_read(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents"), GROUP_SIMILARITY)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
+import math
 import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from satpulse.llm import near_duplicates
 from satpulse.llm.components import connected
@@ -34,21 +36,35 @@ def copies(seed=4):
     return texts
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_a_comparison_of_all_pairs(spark, percent):
     texts = [*copies(), *odd_texts()]
     sets = [shingles(text) for text in texts]
     links = [
         (a, b) for a, b in combinations(range(len(texts)), 2)
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     group = smallest_linked(range(len(texts)), links)
-    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    rows = near_duplicates.near_duplicates(documents(spark, texts), percent / 100).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)
     }
 
 
-def test_sketches_keep_sets_at_the_limit_and_drop_unlike_ones(spark):
+def test_copies_between_the_two_limits(spark):
+    own = [f"w{i}" for i in range(104)]
+    changed = [*own[:50], "new", *own[51:]]
+    twice = [*changed[:20], "new", *changed[21:]]
+    a, b, c = (shingles(" ".join(x)) for x in (own, [*own[:-10], *"abcdefghij"], twice))
+    assert 0.8 < len(a & b) / len(a | b) < 0.85 and 0.8 < len(a & c) / len(a | c) < 0.85
+    for other in ([*own[:-10], *"abcdefghij"], twice):
+        docs = documents(spark, [" ".join(own), " ".join(other)])
+        assert [r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()] == [0]
+        assert near_duplicates.near_duplicates(docs, 0.85).where("kept").count() == 2
+
+
+@pytest.mark.parametrize("similar", [0.8, 0.85])
+def test_sketches_keep_sets_at_the_limit_and_drop_unlike_ones(spark, similar):
     rng = np.random.default_rng(6)
 
     def pairs(union, shared, times):
@@ -57,12 +73,11 @@ def test_sketches_keep_sets_at_the_limit_and_drop_unlike_ones(spark):
             both = (own[:shared], own)
             yield union, *(near_duplicates._odd_sketch(np.sort(x)).tolist() for x in both)
 
-    alike = [*pairs(7, 6, 300), *pairs(20, 17, 1000), *pairs(100, 85, 300), *pairs(4000, 3400, 50)]
-    unlike = [*pairs(100, 60, 100), *pairs(4000, 2600, 50)]
-    allowed = near_duplicates.sketches_allow
+    alike = [x for n, times in ((7, 300), (20, 1000), (100, 300), (4000, 50)) for x in pairs(n, math.ceil(round(n * similar, 6)), times)]
+    unlike = [*pairs(100, round(100 * similar) - 25, 100), *pairs(4000, round(4000 * similar) - 800, 50)]
     for rows, lost in ((alike, 0), (unlike, len(unlike))):
         found = spark.createDataFrame(rows, "size int, a array<long>, b array<long>")
-        assert found.where(~allowed(found.a, found.b)).count() == lost
+        assert found.where(~near_duplicates.sketches_allow(found.a, found.b, similar)).count() == lost
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -104,7 +104,8 @@ def cheapest_first(docs: DataFrame, rules: dict[str, Rule], sample_docs: int = 1
     n = texts.count()
     if not n:
         return rules
-    sample = tables.materialize(texts.sample(min(1.0, sample_docs / n), seed=7).coalesce(1), "rule-sample")
+    # Only the sampled texts go to one task; all tasks read and sample.
+    sample = tables.materialize(texts.sample(min(1.0, sample_docs / n), seed=7).repartition(1), "rule-sample")
     rates = {}
     for name, rule in [*rules.items()][:1] + [*rules.items()]:  # the first pass only warms up
         began = time.perf_counter()

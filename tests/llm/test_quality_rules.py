@@ -1,5 +1,8 @@
 from collections import Counter
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from satpulse.llm import quality_rules
 from tests.llm.odd_texts import documents, odd_texts, words
 
@@ -40,5 +43,15 @@ def test_rules_are_ordered_by_rejections(spark):
     assert list(quality_rules.cheapest_first(documents(spark, odd_texts()), rules)) == ["always", "never"]
 
 
+def test_rules_are_measured_on_texts_that_many_tasks_read(spark):
+    @F.udf("string")
+    def text(_):
+        return "word " * (1 + TaskContext.get().partitionId())
+
+    docs = spark.range(0, 800, 1, 40).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    rules = {"first_task": lambda q: q["n_words"] == 1, "other_tasks": lambda q: q["n_words"] > 1}
+    assert list(quality_rules.cheapest_first(docs, rules)) == ["other_tasks", "first_task"]
+
+
 def test_empty_table(spark):
     assert quality_rules.quality_report(documents(spark, [])).count() == 0

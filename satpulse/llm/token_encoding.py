@@ -2,8 +2,9 @@
 
 Web text repeats its words, so most words' ids come from a table.  The table may be used
 wherever one space stands between two other characters: the tokenizer always splits there,
-before the space.  A text with other white space next to a space is encoded whole, so the ids
-are always those of the tokenizers library.
+before the space.  A text with other white space next to a space, or with the string of an added
+token such as ``<|endoftext|>``, is encoded whole, so the ids are always those of the tokenizers
+library.
 """
 
 from __future__ import annotations
@@ -51,13 +52,13 @@ class _Letters(dict):
 
 class Encoder:
     """Encodes texts with a tokenizer file of the tokenizers library (byte-level BPE without a
-    prefix space).  Strings of special tokens inside a text are ordinary text."""
+    prefix space).  Strings of added tokens inside a text become those tokens' ids."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._split, self._model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         self._letters = _Letters(self._split)
         self._first = _Words(self._word, "")
@@ -76,6 +77,9 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers in bytes."""
+        for token in self._added:
+            if token in text:
+                return self.encode_whole(text)
         first, *later = text.split(" ")
         try:
             start = self._first[first] if first else b""

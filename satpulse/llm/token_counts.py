@@ -72,17 +72,20 @@ def edit(text: str, chars: list[int], sums: list[int], edits: list[dict], encode
 
     Returns the new text and the number of characters encoded.  Edits give ``start``, ``stop``
     (characters of the old text) and ``replacement``; one that starts inside an earlier one is
-    left out, and places beyond the end mean the end.
+    left out, and places beyond the end mean the end.  Insertions at one place follow one another
+    as given, before what replaces the text there.
     """
     starts = [0, *accumulate(chars)]
     leaves = [text[a:b] for a, b in zip(starts, starts[1:])]
     touched, n = {}, len(chars)
-    ranges, reached = [], 0
-    for e in sorted(edits, key=lambda e: (e["start"], e["stop"], e["replacement"] or "")):
+    wanted, ranges, reached = [], [], 0
+    for e in edits:
         start, stop = (min(max(0, x), len(text)) for x in (e["start"], max(e["start"], e["stop"])))
+        wanted.append((start, stop, e["replacement"] or ""))
+    for start, stop, new in sorted(wanted, key=lambda e: e[:2]):
         if start >= reached:
-            ranges.append((start, stop, e["replacement"] or ""))
-            reached = max(stop, start + (stop == start))
+            ranges.append((start, stop, new))
+            reached = stop
     for start, stop, new in reversed(ranges):  # from the end, so that earlier places stay right
         a = min(bisect_right(starts, start), n) - 1
         b = max(a, min(bisect_right(starts, stop - 1), n) - 1)

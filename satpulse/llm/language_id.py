@@ -76,8 +76,13 @@ class Model:
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word, given every word's scores."""
         best = int(np.argmax(scores.sum(0) + self.share))
-        # One language throughout is best if no stretch of words gains more than a switch costs.
-        gain = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, best : best + 1], 0)])
+        # One language throughout is best if no stretch of words, each in the best of the other
+        # languages, gains more than one switch costs.  The first word also gains by its start.
+        others = scores - scores[:, best : best + 1]
+        others[:, best] = _FLOOR
+        gains = others.max(1)
+        gains[:1] += self.share.max() - self.share[best]
+        gain = np.append(0.0, np.cumsum(gains))
         if (gain - np.minimum.accumulate(gain)).max() <= self.switch_penalty:
             return np.full(len(scores), best)
         came, value = [], self.share.tolist()

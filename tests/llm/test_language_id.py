@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from satpulse.llm import language_id
@@ -30,6 +33,21 @@ def test_spans_of_mixed_text(spark):
     assert all(0 <= f.score <= 1 for f in got.values())
 
 
+def test_decoded_languages_score_best_of_all():
+    model = language_id.Model({"a": {"x": 1}, "b": {"x": 1}, "c": {"x": 1}}, 12.0)
+    mixed = np.array([[0.0, -20, -5]] * 2 + [[-20.0, 0, -5]] * 2)
+    assert model.decode(mixed).tolist() == [0, 0, 1, 1]
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        model.share = np.log(rng.dirichlet([1, 1, 1]))
+        scores = rng.choice([0.0, -3, -7, -20], (5, 3))
+
+        def value(path):
+            return model.share[path[0]] + scores[range(5), path].sum() - 12 * np.count_nonzero(np.diff(path))
+
+        assert np.isclose(value(model.decode(scores)), max(value(list(p)) for p in product(range(3), repeat=5)))
+
+
 def test_odd_and_unlabelled_documents(spark):
     docs = documents(spark, odd_texts())
     assert language_id.language_report(docs).count() == docs.count()

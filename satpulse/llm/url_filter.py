@@ -51,12 +51,12 @@ def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
-def judge_urls(pages: DataFrame, rules: Rules, sample_urls: int = 20_000, most_suffixes: int = 5_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, sample_urls: int = 20_000) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for each row of ``pages``.
 
-    The classifier learns from about ``sample_urls`` URLs that rules decide, and knows the
-    ``most_suffixes`` commonest of their top-level domains.  If rules decide none, or all alike,
-    it has nothing to tell apart and other URLs are allowed.
+    The classifier learns from about ``sample_urls`` URLs that rules decide, and knows how often
+    rules block each top-level domain among all URLs.  If rules decide none, or all alike, it has
+    nothing to tell apart and other URLs are allowed.
     """
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", F.col("url").cast("string").alias("url")).select("page_id", "url", host.alias("host"), path.alias("path"))
@@ -64,22 +64,23 @@ def judge_urls(pages: DataFrame, rules: Rules, sample_urls: int = 20_000, most_s
     said = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], F.lit(None))
     ruled = ruled.withColumn("said", said).withColumn("suffix", F.substring_index("host", ".", -1))
     known = ruled.where("said is not null")
-    share = min(1.0, sample_urls / max(1, known.count()))
+    counts = known.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if(F.col("said") == "block").alias("blocked"))
+    counts = tables.materialize(counts, "suffix-counts")
+    n_known, n_blocked = counts.agg(F.sum("n"), F.sum("blocked")).first()
+    share = min(1.0, sample_urls / (n_known or 1))
     sample = known.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) < share * 1_000_000)
     sample = tables.materialize(sample.withColumn("label", (F.col("said") == "block").cast("double")), "labelled-urls")
     blocked = sample.agg(F.avg("label")).first()[0]
     columns = [F.col(x) for x in ("page_id", "host", "path", "rule")]
     if blocked in (None, 0.0, 1.0):
         return ruled.select(*columns, F.coalesce("said", F.lit("allow")).alias("verdict"))
-    rates = (
-        sample.groupBy("suffix").agg(F.count("*").alias("n"), ((F.sum("label") + blocked) / (F.count("*") + 1)).alias("rate"))
-        .orderBy(F.desc("n"), "suffix").limit(most_suffixes).select("suffix", "rate")
-    )
+    usual = n_blocked / n_known
+    rates = counts.select("suffix", ((F.col("blocked") + usual) / (F.col("n") + 1)).alias("rate"))
 
     def featured(urls: DataFrame) -> DataFrame:
         lexical = _lexical(F.col("url"), F.col("host"), F.col("path"))
-        full = urls.join(F.broadcast(rates), "suffix", "left").select(
-            "*", *[x.cast("double").alias(k) for k, x in lexical.items()], F.coalesce("rate", F.lit(blocked)).alias("suffix_blocked")
+        full = urls.join(rates, "suffix", "left").select(
+            "*", *[x.cast("double").alias(k) for k, x in lexical.items()], F.coalesce("rate", F.lit(usual)).alias("suffix_blocked")
         )
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(full)
 

@@ -35,6 +35,23 @@ def test_trees_learn_from_labelled_urls(spark):
     assert [got[u].verdict for u in unseen] == ["block", "allow"]
 
 
+def test_suffixes_outside_the_sample_count(spark, monkeypatch):
+    seen = []
+
+    class Trees(url_filter.GBTClassifier):
+        def fit(self, dataset):
+            model = super().fit(dataset)
+            return type("Seen", (), {"transform": lambda _, urls: seen.append(urls) or model.transform(urls)})()
+
+    monkeypatch.setattr(url_filter, "GBTClassifier", Trees)
+    urls = [f"http://{i}.s{i % 10}/" for i in range(400)]
+    rules = {f"s{i}/": "block" if i % 2 else "allow" for i in range(10)}
+    pages = spark.createDataFrame(list(enumerate(urls)), SCHEMA)
+    assert url_filter.judge_urls(pages, rules, sample_urls=12).count() == 400
+    rates = {r.suffix: r.suffix_blocked for r in seen[0].select("suffix", "suffix_blocked").distinct().collect()}
+    assert rates == {f"s{i}": (40 * (i % 2) + 0.5) / 41 for i in range(10)}
+
+
 def test_without_labels_all_are_allowed(spark):
     assert judge(spark, ["http://x.org/"])["http://x.org/"].verdict == "allow"
     assert judge(spark, ["http://x.org/"], {})["http://x.org/"].rule is None

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from satpulse.llm import decontamination, language_id, near_duplicates, quality_rules, source_mixture
-from satpulse.llm import token_tables, url_filter, web_archives
+from satpulse.llm import decontamination, language_id, near_duplicates, quality_rules, repeated_lines
+from satpulse.llm import source_mixture, token_alignment, token_tables, url_filter, web_archives
 from satpulse.sources import tables
 
 #: Id that closes every document.
@@ -28,9 +28,9 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(tables.table_path(folder, name))
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level BPE, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that show poor text, and which documents to keep."""
     return quality_rules.quality_report(_read(spark, folder, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when lines found in several documents are dropped."""
+    return repeated_lines.line_report(_read(spark, folder, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = _read(spark, folder, "documents")
+    return token_alignment.alignment_report(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))

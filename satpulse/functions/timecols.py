@@ -44,11 +44,10 @@ def floor_to(ts: Column, seconds: int) -> Column:
     """Start of the UTC-aligned bucket of ``seconds`` that holds ``ts``.
 
     ``ts`` is referenced once, so an upstream parse is never duplicated and
-    nested-column pruning still reaches the scan.  The division is exact:
-    epoch microseconds stay far below 2**53.
+    nested-column pruning still reaches the scan.  Buckets are whole seconds,
+    and a double holds every timestamp's whole seconds exactly.
     """
-    step = seconds * _MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(float(step))) * F.lit(step))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(float(seconds))) * F.lit(seconds))
 
 
 def utc_wall(ts: Column) -> Column:

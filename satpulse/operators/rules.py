@@ -170,6 +170,39 @@ def rule_violations(temperature: DataFrame, speed: DataFrame, limits: Limits = L
     return temperature_rows.unionByName(band)
 
 
+def episodes(temperature: DataFrame, speed: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Incidents: consecutive mart rows of a satellite that all violate a rule, joined into one row.
+
+    Hours or quarter hours without samples don't end an incident; a row that
+    doesn't violate the rule does, also one without a reading.
+    ``recovered_at`` is the start of the row that ended it, NULL while it
+    lasts.  Windows run over one satellite's mart rows, whose number is
+    bounded by elapsed time.
+    """
+
+    def state(rule: str, low: str, high: str, fired: Column) -> Column:
+        values = [F.lit(rule).alias("rule"), F.col(low).alias("low"), F.col(high).alias("high")]
+        return F.struct(*values, F.coalesce(fired, F.lit(False)).alias("fired"))
+
+    hot = state("high_temperature", "temperature_c", "temperature_c", _too_hot(limits.temperature))
+    rapid = state("rapid_temperature_change", "grad", "grad", _rapid_change(limits.temperature_change))
+    band = state("speed_out_of_band", "min_speed", "max_speed", _out_of_band(limits.speed_low, limits.speed_high))
+    hours = temperature.select("satellite_id", F.col("interval_60_min").alias("bucket"), F.inline(F.array(hot, rapid)))
+    quarters = speed.select("satellite_id", label_start(F.col("interval")).alias("bucket"), F.inline(F.array(band)))
+    in_order = Window.partitionBy("rule", "satellite_id").orderBy("bucket")
+    rows = hours.unionByName(quarters).select(
+        "*", F.count_if(~F.col("fired")).over(in_order).alias("calm_before"), F.lead("bucket").over(in_order).alias("next")
+    )
+    return rows.where("fired").groupBy("rule", "satellite_id", "calm_before").agg(
+        F.min("bucket").alias("first_bucket"),
+        F.max("bucket").alias("last_bucket"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.min("low").alias("lowest"),
+        F.max("high").alias("highest"),
+        F.max_by("next", "bucket").alias("recovered_at"),
+    ).drop("calm_before")
+
+
 def violation_counts_daily(violations: DataFrame) -> DataFrame:
     """Violating buckets per rule, satellite and UTC day of the bucket start."""
     return violations.groupBy("rule", "satellite_id", utc_date(F.col("bucket_start")).alias("day")).agg(

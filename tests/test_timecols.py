@@ -39,3 +39,13 @@ def test_label_start_round_trip(spark):
     df = spark.createDataFrame([("2026-03-04 23:45:00:2026-03-05 00:00:00",), ("bad label",)], "interval string")
     got = [r.s for r in df.select(utc_text(label_start(F.col("interval"))).alias("s")).collect()]
     assert got == ["2026-03-04 23:45:00", None]
+
+
+def test_last_microsecond_stays_in_its_bucket_in_any_year(spark):
+    for text, start in [
+        ("2300-01-01T00:14:59.999999Z", "2300-01-01 00:00:00"),
+        ("9999-12-31T23:59:59.999999Z", "9999-12-31 23:45:00"),
+        ("1969-12-31T23:59:59.999999Z", "1969-12-31 23:45:00"),
+        ("0001-01-01T00:15:00Z", "0001-01-01 00:15:00"),
+    ]:
+        assert _one(spark, text, utc_text(floor_to(F.col("ts"), 900)).alias("start")).start == start

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from satpulse.functions import schema
 from satpulse.operators import rules
 from satpulse.sources import tables
-from satpulse.streaming import json_ingest
+from satpulse.streaming import json_ingest, replay
 from satpulse.streaming import marts as stream_marts
 
 
@@ -77,3 +77,11 @@ def speed_stats_watermark_stream(spark: SparkSession, tables_dir: str, out_dir:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/speed_final")
+
+
+def watermark_drop_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that came too late for the streamed speed statistics, per satellite and day; kept for replay."""
+    base = _out(spark, out_dir, "replay-stream")
+    query = replay.start_replayable_stream(spark, landed(tables_dir, tables.RAW_TABLE), base, f"{base}/checkpoint")
+    query.awaitTermination()
+    return replay.drop_report(spark.read.parquet(f"{base}/counted"), tables.read_canonical(spark, f"{base}/replay"))

@@ -35,13 +35,14 @@ def render(turns: Column) -> Column:
 def parse(formatted: Column) -> Column:
     """The turns of a rendered chat, with the place of each text in characters.
 
-    A piece that doesn't start with one start mark, or holds another, gives a null turn.
+    A piece that doesn't start with a start mark, or holds another mark, gives a null turn.
     """
 
     def turn(piece: Column) -> Column:
         head = F.substring_index(piece, "\n", 1)
         own = F.substring(piece, F.length(head) + 2, F.length(piece))
-        sound = piece.startswith(START) & (F.instr(own, START) == 0) & F.contains(piece, F.lit("\n"))
+        marks = F.regexp_count(piece, F.lit(r"<\|im_(start|end)\|>"))
+        sound = piece.startswith(START) & (marks == 1) & F.contains(piece, F.lit("\n"))
         role = unescape(F.replace(F.substring(head, F.lit(len(START) + 1), F.length(head)), F.lit(_BREAK), F.lit("\n")))
         return F.when(sound, F.struct(role.alias("role"), unescape(own).alias("text"), (F.length(head) + 1).alias("skip"), F.length(own).alias("length")))
 

@@ -25,6 +25,14 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _FLOOR = -20.0
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text; fractions and numbers in circles aren't letters."""
+    found = _LETTERS.findall(text)
+    if "".join(found).isalpha() or not found:
+        return found
+    return "".join(c if c.isalpha() else " " for word in found for c in f"{word} ").split()
+
+
 def script(word: str) -> int:
     """Number of the block in which the word's first letter lies."""
     return bisect_right(_SCRIPT_STARTS, ord(word[0])) - 1
@@ -63,7 +71,7 @@ class Model:
         rows, starts, letters = [], [], []
         for token in tokens:
             starts.append(len(rows))
-            words = _LETTERS.findall(token.lower())
+            words = words_of(token.lower())
             for word in words:
                 rows.append(1 + script(word))
                 rows += [self._rows.get(gram, 0) for gram in _grams(word)]
@@ -115,9 +123,9 @@ def train(labelled: DataFrame, sample_docs: int = 8000, switch_penalty: float =
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counts: dict[str, dict[str, int]] = {lang: {} for lang in sizes}
-    for lang, word, n in words.groupBy("lang", "word").count().where("count > 1").toLocalIterator():
-        if _LETTERS.fullmatch(word):
-            counts[lang][word] = n
+    for lang, word, n in words.groupBy("lang", "word").count().toLocalIterator():
+        for part in words_of(word):
+            counts[lang][part] = counts[lang].get(part, 0) + n
     return Model(counts, switch_penalty)
 
 

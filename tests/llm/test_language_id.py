@@ -53,3 +53,13 @@ def test_odd_and_unlabelled_documents(spark):
     assert language_id.language_report(docs).count() == docs.count()
     blank = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language_id.language_report(blank).collect()} == {"und"}
+
+
+def test_one_short_text_for_each_language(spark):
+    labelled = spark.createDataFrame(
+        [(1, "the old house", "en"), (2, "старый дом", "ru"), (3, "το παλιό σπίτι", "el")], "doc_id long, text string, lang string"
+    )
+    model = language_id.train(labelled)
+    texts = ["дом и лес", "σπίτι", "house", "½ ②", "Ⅷ ³", "½дом"]
+    found = documents(spark, texts).select("doc_id", language_id.languages("text", model, spark)["lang"].alias("lang"))
+    assert [r.lang for r in found.orderBy("doc_id").collect()] == ["ru", "el", "en", "und", "und", "ru"]

@@ -265,4 +265,5 @@ def _renamed(groups: DataFrame, merged: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
     found = near_duplicates(docs.select("doc_id", "text"), similar).where(~F.col("kept"))
-    return docs.join(found.select(F.col("doc_id").alias("_copy")).distinct(), F.col("doc_id") == F.col("_copy"), "left_anti")
+    copies = found.select("doc_id").distinct()
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")

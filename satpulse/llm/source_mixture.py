@@ -101,5 +101,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Documents without words are left out."""
     taken = mixture(docs).select(F.col("doc_id").alias("_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("_n"))
     times = taken.where("_n > 0").groupBy("_id").agg(F.max("_n").alias("_n"))
-    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_n")).alias("_copy")).drop("_copy")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return repeated.select("row", F.explode(F.sequence(F.lit(1), "_n"))).select("row.*")

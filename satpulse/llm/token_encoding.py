@@ -1,22 +1,25 @@
 """Byte-level BPE encoding that remembers words.
 
 Web text repeats its words, so most words' ids come from a table.  The table may be used
-wherever one space stands between two other characters: the tokenizer always splits there,
-before the space.  A text with other white space next to a space, or with the string of an added
-token such as ``<|endoftext|>``, is encoded whole, so the ids are always those of the tokenizers
-library.
+wherever one space, one line end or a blank line stands between two other characters: the
+tokenizer always splits there, before the space and around each line end.  A text with other white
+space next to these, or with the string of an added token such as ``<|endoftext|>``, is encoded
+whole, so the ids are always those of the tokenizers library.
 """
 
 from __future__ import annotations
 
 from array import array
 from functools import lru_cache
+from operator import attrgetter
+from string import punctuation
 
 WORDS_KEPT = 600_000
+_ID = attrgetter("id")
 
 
 class _Words(dict):
-    """Ids of what stands between two spaces, as 32-bit integers in bytes.  Once it is full,
+    """Ids of what stands between white space, as 32-bit integers in bytes.  Once it is full,
     other words are encoded each time."""
 
     def __init__(self, encode_word, lead: str, bare: "_Words | None" = None):
@@ -26,13 +29,12 @@ class _Words(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise ValueError("white space next to a space")
-        before, newline, after = piece.partition("\n")
-        if newline:
-            return self[before] + self._encode_word(newline) + self._bare[after]
-        if piece[-1] in ".," and piece[:-1].isalpha():
-            return self[piece[:-1]] + self._bare[piece[-1]]
-        ids = self._encode_word(self._lead + piece)
+            raise ValueError("white space next to a space or line end")
+        word = piece.rstrip(punctuation)
+        if word != piece and word.isalpha():  # split before the punctuation, which stays whole
+            ids = self[word] + self._bare[piece[len(word) :]]
+        else:
+            ids = self._encode_word(self._lead + piece)
         if len(self) < WORDS_KEPT:
             self[piece] = ids
         return ids
@@ -63,13 +65,17 @@ class Encoder:
         self._letters = _Letters(self._split)
         self._first = _Words(self._word, "")
         self._later = _Words(self._word, " ", self._first)
+        self._line_end = self._word("\n")
 
     def _word(self, word: str) -> bytes:
         if word.isalpha() or word[0] == " " and word[1:].isalpha():  # never split further
-            parts = ["".join([self._letters[c] for c in word])]
-        else:
-            parts = [part for part, _ in self._split.pre_tokenize_str(word)]
-        return array("I", [t.id for part in parts for t in self._model.tokenize(part)]).tobytes()
+            if word.isascii():  # a byte-level vocabulary spells these letters as they are
+                return self._merged(word.replace(" ", self._letters[" "]))
+            return self._merged("".join([self._letters[c] for c in word]))
+        return b"".join([self._merged(part) for part, _ in self._split.pre_tokenize_str(word)])
+
+    def _merged(self, part: str) -> bytes:
+        return array("I", map(_ID, self._model.tokenize(part))).tobytes()
 
     def encode_whole(self, text: str) -> bytes:
         """The ids of a text straight from the tokenizer."""
@@ -80,13 +86,18 @@ class Encoder:
         for token in self._added:
             if token in text:
                 return self.encode_whole(text)
-        first, *later = text.split(" ")
+        if "\n\n" in text and ("\n\n\n" in text or "\n\n " in text or text.endswith("\n\n")):
+            return self.encode_whole(text)
         try:
-            start = self._first[first] if first else b""
-            return start + b"".join([self._later[piece] for piece in later])
+            return self._line_end.join([self._line(line) for line in text.split("\n")])
         except ValueError:
             return self.encode_whole(text)
 
+    def _line(self, line: str) -> bytes:
+        first, *later = line.split(" ")
+        start = self._first[first] if first else b""
+        return start + b"".join(map(self._later.__getitem__, later))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

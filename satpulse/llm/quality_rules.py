@@ -98,7 +98,8 @@ RULES: dict[str, Rule] = BASE_RULES | {
 def cheapest_first(docs: DataFrame, rules: dict[str, Rule], sample_docs: int = 1000) -> dict[str, Rule]:
     """The rules by documents rejected per second on a sample of about ``sample_docs`` documents.
 
-    Without any document they keep their order.
+    What it takes to start a job and to split words is measured too, and isn't counted as a rule's
+    cost.  Without any document the rules keep their order.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
     n = texts.count()
@@ -106,11 +107,20 @@ def cheapest_first(docs: DataFrame, rules: dict[str, Rule], sample_docs: int = 1
         return rules
     # Only the sampled texts go to one task; all tasks read and sample.
     sample = tables.materialize(texts.sample(min(1.0, sample_docs / n), seed=7).repartition(1), "rule-sample")
+
+    def measure(rule: Rule) -> tuple[float, int]:
+        times, rejected = [], 0
+        for _ in range(3):  # the first run also compiles
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(_failed({"": rule}).isNotNull())).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    idle, _ = measure(lambda q: q["n_words"] < 0)
     rates = {}
-    for name, rule in [*rules.items()][:1] + [*rules.items()]:  # the first pass only warms up
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(_failed({name: rule}).isNotNull())).first()[0]
-        rates[name] = rejected / (time.perf_counter() - began)
+    for name, rule in rules.items():
+        seconds, rejected = measure(rule)
+        rates[name] = rejected / max(seconds - idle, idle / 100)
     return dict(sorted(rules.items(), key=lambda rule: -rates[rule[0]]))
 
 
@@ -131,15 +141,22 @@ def keep_good(docs: DataFrame, rules: dict[str, Rule] | None = None) -> DataFram
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: the counts that rules compare, whether a base rule
-    fails, and whether the document is kept.  A null text has no words and fails."""
+    fails, and whether the document is kept.  A null text has no words and fails.
+
+    Only the counts in the report are computed for every document.  What else rules compare is
+    computed where the rules before them passed."""
+    reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     text = F.col("text")
-    found = docs.select(
-        "doc_id", _let(words(text), lambda w: F.struct(*[x.alias(k) for k, x in quantities(text, w).items()])).alias("q")
-    )
-    values = {k: F.col("q")[k] for k in ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_dup_lines", "n_repeat_words")}
+
+    def counts(w: Column) -> Column:
+        found = quantities(text, w)
+        return F.struct(*[found[name].alias(name) for name in reported])
+
+    found = docs.select("doc_id", "text", _let(words(text), counts).alias("q"))
+    values = quantities(text, words(text)) | {name: F.col("q")[name] for name in reported}
     return found.select(
         "doc_id",
-        *[values[k].alias(k) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        *[values[name].alias(name) for name in reported],
         verdict(BASE_RULES, values).isNotNull().alias("base_failed"),
         verdict(cheapest_first(docs, RULES), values).isNull().alias("kept"),
     )

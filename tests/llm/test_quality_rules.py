@@ -55,3 +55,39 @@ def test_rules_are_measured_on_texts_that_many_tasks_read(spark):
 
 def test_empty_table(spark):
     assert quality_rules.quality_report(documents(spark, [])).count() == 0
+
+
+def test_kept_documents_equal_plain_python(spark):
+    prose = " ".join(f"word{i} and{i * 7}" for i in range(60))
+    texts = [prose, prose.replace(" ", " | "), prose.replace(" ", "! "), prose + "!" * 11, prose + "!" * 13, *odd_texts()]
+    texts += [prose + "\nagain and again" * 7, prose + "x" * 3000]
+
+    def kept(text):
+        n, chars, symbols, dup, _, base_failed = expected(text)
+        others = (100 * symbols > 10 * n, 100 * (text or "").count("!") > 10 * n, chars > 20 * n, 100 * dup > 5 * n)
+        return not base_failed and not any(others)
+
+    want = [i for i, text in enumerate(texts) if kept(text)]
+    docs = documents(spark, texts)
+    assert [r.doc_id for r in quality_rules.quality_report(docs).where("kept").collect()] == want
+    assert [r.doc_id for r in quality_rules.keep_good(docs).collect()] == want
+    assert 0 in want and len(want) < 10
+
+
+def test_later_rules_are_not_evaluated_for_rejected_documents(spark):
+    def costly(q):
+        return F.when(q["n_words"] < 5, F.raise_error(F.lit("evaluated"))).otherwise(q["n_words"] > 7).cast("boolean")
+
+    rules = {"short": lambda q: q["n_words"] < 5, "costly": costly}
+    docs = documents(spark, ["a b", "a b c d e f", "a b c d e f g h", None])
+    found = docs.select(quality_rules._failed(rules).alias("rule")).collect()
+    assert [r.rule for r in found] == ["short", None, "costly", "short"]
+
+
+def test_rules_that_cost_much_come_late(spark):
+    rules = {
+        "costly": lambda q: (q["n_repeat_words"] + q["n_dup_lines"] >= 0) & (q["n_words"] % 2 == 0),
+        "cheap": lambda q: q["n_words"] % 2 == 0,
+    }
+    docs = documents(spark, [" ".join(["some", "words"] * (200 + i)) + " x" * (i % 2) for i in range(300)])
+    assert list(quality_rules.cheapest_first(docs, rules)) == ["cheap", "costly"]

@@ -98,7 +98,7 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 def write_packages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as packages, one for each task.
 
-    Returns ``package`` and ``records``, stored: a task that is run again writes a new package,
+    Returns ``package``, ``records`` and ``bytes`` of the archive, stored: a task that is run again writes a new package,
     and only the packages listed count.  Null html is an empty payload.
     """
 
@@ -122,11 +122,12 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                             index.append(f"{_uri(page['url']) or '-'} {place}")
                             at += len(record)
                 package.writestr(INDEX, "\n".join(index))
-        yield pa.RecordBatch.from_pydict({"package": [name], "records": pa.array([len(index)], pa.int64())})
+        counts = {"records": pa.array([len(index)], pa.int64()), "bytes": pa.array([at], pa.int64())}
+        yield pa.RecordBatch.from_pydict({"package": [name]} | counts)
 
     kept = with_revisits(pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")))
     return tables.materialize(
-        kept.select("page_id", "url", "html", "refers_to").mapInArrow(write, "package string, records long"), "packages"
+        kept.select("page_id", "url", "html", "refers_to").mapInArrow(write, "package string, records long, bytes long"), "packages"
     )
 
 
@@ -166,8 +167,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     rows.append(_parsed(gzip.decompress(file.read(place["length"]))))
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    found = packages.select("package").repartition("package").mapInArrow(places, "package string, offset long, length long")
-    ranged = found.repartition("package", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("package", "offset")
+    # The rows dealt out are small, so the number of tasks follows from the bytes that they lead to.
+    tasks = 1 + (packages.agg(F.sum("bytes")).first()[0] or 0) // RANGE_BYTES
+    found = packages.select("package").repartition(tasks, "package").mapInArrow(places, "package string, offset long, length long")
+    ranged = found.repartition(tasks, "package", F.floor(F.col("offset") / RANGE_BYTES))
+    ranged = ranged.sortWithinPartitions("package", "offset")
     return ranged.mapInArrow(
         records,
         "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long",

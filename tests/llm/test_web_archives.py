@@ -2,6 +2,8 @@ import hashlib
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from satpulse.llm import web_archives
 from satpulse.llm.zip_members import stored_members
 
@@ -24,6 +26,16 @@ def test_pages_round_trip(spark, out_dir):
         assert row.payload == (None if revisit else payload)
 
 
+def test_many_tasks_read_a_large_archive(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(web_archives, "RANGE_BYTES", 2000)
+    pages = spark.range(500).select(
+        F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.md5(F.col("id").cast("string")), 40).alias("html")
+    )
+    records = web_archives.read_packages(web_archives.write_packages(pages.coalesce(1), f"{out_dir}/packages"))
+    tasks = records.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tasks) == 500 and len(tasks) > 10
+
+
 def test_no_pages(spark, out_dir):
     packages = web_archives.write_packages(spark.createDataFrame([], SCHEMA), f"{out_dir}/packages")
     assert web_archives.read_packages(packages).count() == 0

@@ -76,10 +76,13 @@ def gallop(ends: list[int], others: list[int]) -> list[int]:
     ranks, at, last = [], 0, len(others) - 1
     for end in ends:
         if others[at] < end:
-            step = 1
-            while at + step < last and others[at + step] < end:
-                step *= 2
-            at = bisect_left(others, end, at + step // 2 + 1, min(at + step, last))
+            low, step = at, 1
+            at += 1
+            while others[at] < end:
+                low, step = at, step * 2
+                at = min(at + step, last)
+            if step > 1:
+                at = bisect_left(others, end, low + 1, at)
         ranks.append(at)
     return ranks
 

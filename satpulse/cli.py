@@ -18,13 +18,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from satpulse.operators.rules import Limits
-from satpulse.plans import analysis, incidents, ingest, landings, refresh, streams, views
+from satpulse.plans import analysis, health, incidents, ingest, landings, refresh, streams, views
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public job whose first parameters are ``(spark, tables_dir)``, by name."""
     found = {}
-    for module in (refresh, ingest, analysis, incidents, landings, streams, views):
+    for module in (refresh, ingest, analysis, health, incidents, landings, streams, views):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

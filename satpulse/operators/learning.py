@@ -128,13 +128,14 @@ def anomaly_scores(
     the root mean square of its readings' z-scores; NULL or NaN readings are
     skipped.  The median and variance of a satellite with n samples are blended
     with the whole fleet's at a weight of n / (n + ``steady_samples``), so a
-    satellite heard a few times is compared mostly with the fleet.  The
-    baseline is stored before it is joined back to the samples; adaptive
+    satellite heard a few times is compared mostly with the fleet, and a
+    sample without an id only with the fleet.  The baseline is stored before it is joined back to the samples; adaptive
     execution broadcasts it when small and splits a hot satellite otherwise.
     """
-    rows = canonical.where(F.col("satellite_id").isNotNull() & F.col("metrics").isNotNull()).select(
+    readings = canonical.where(F.col("metrics").isNotNull()).select(
         "satellite_id", "ts", *[_clean(n).alias(n) for n in METRIC_FIELDS]
     )
+    rows = readings.where(F.col("satellite_id").isNotNull())
     baseline = rows.groupBy("satellite_id").agg(
         F.count(F.lit(1)).alias("baseline_samples"),
         *[F.percentile_approx(n, [0.25, 0.5, 0.75], accuracy).alias(f"q_{n}") for n in SCORED_READINGS],
@@ -146,7 +147,9 @@ def anomaly_scores(
         # Spread within satellites, and between them.
         *[(F.avg(s * s) + F.var_pop(F.col(f"q_{n}")[1])).alias(f"variance_{n}") for n, s in spread.items()],
     )
-    joined = rows.join(baseline, "satellite_id").crossJoin(F.broadcast(fleet))  # one row
+    nameless = readings.where(F.col("satellite_id").isNull())
+    compared = rows.join(baseline, "satellite_id").unionByName(nameless, allowMissingColumns=True)
+    joined = compared.crossJoin(F.broadcast(fleet))  # one row
     own = F.col("baseline_samples") / (F.col("baseline_samples") + steady_samples)
     squares, counts = [], []
     for n in SCORED_READINGS:

@@ -110,7 +110,7 @@ def test_edge_lines(spark):
     assert [got[i] for i in range(len(lines))] == [reason for _, reason in lines]
 
 
-def test_edge_lines(spark):
+def test_lines_that_are_almost_one_object(spark):
     """Made-up lines that are almost one JSON object."""
     from satpulse.sources import json_lines
 

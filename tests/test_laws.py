@@ -66,6 +66,7 @@ def test_anomaly_scores_match_numpy(spark, sf_small):
     canonical = to_canonical(_raw(spark, sf_small))
     # Accuracy high enough that the percentile sketches are exact on these groups.
     got = learning.anomaly_scores(canonical, accuracy=10**7).collect()
+    assert len(got) == canonical.where("metrics is not null").count()
     rows = canonical.where(F.col("satellite_id").isNotNull() & F.col("metrics").isNotNull()).select(
         "satellite_id", "ts", *[F.col(f"metrics.{n}").alias(n) for n in learning.SCORED_READINGS]
     ).collect()
@@ -84,6 +85,7 @@ def test_anomaly_scores_match_numpy(spark, sf_small):
             if len(values):
                 stats[n] = np.quantile(values, [0.25, 0.5, 0.75], method="inverted_cdf")
         baseline[sat] = (len(members), stats)
+    baseline[None] = 0, {}  # samples without an id are compared with the fleet
     for n in learning.SCORED_READINGS:
         known = {sat: (s[n][1], ((s[n][2] - s[n][0]) / 1.349) ** 2) for sat, (_, s) in baseline.items() if n in s}
         medians, variances = np.array(list(known.values())).T

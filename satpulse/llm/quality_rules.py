@@ -110,7 +110,7 @@ def cheapest_first(docs: DataFrame, rules: dict[str, Rule], sample_docs: int = 1
 
     def measure(rule: Rule) -> tuple[float, int]:
         times, rejected = [], 0
-        for _ in range(3):  # the first run also compiles
+        for _ in range(2):  # the first run also compiles
             began = time.perf_counter()
             rejected = sample.agg(F.count_if(_failed({"": rule}).isNotNull())).first()[0]
             times.append(time.perf_counter() - began)

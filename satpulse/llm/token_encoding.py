@@ -14,7 +14,7 @@ from functools import lru_cache
 from operator import attrgetter
 from string import punctuation
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 400_000
 _ID = attrgetter("id")
 
 

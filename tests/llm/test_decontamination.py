@@ -1,6 +1,9 @@
 import hashlib
+import random
 import re
 
+import pytest
+
 from satpulse.llm import decontamination
 from tests.llm.odd_texts import documents, lower, odd_texts
 
@@ -9,11 +12,11 @@ def item_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
 
 
-def expected(text, items):
+def expected(text, items, window=13):
     own, hit, found = item_words(text), set(), set()
     for item_id, item in items:
         test = item_words(item)
-        size = min(13, len(test))
+        size = min(window, len(test))
         for i in range(len(test) - size + 1 if test else 0):
             for at in range(len(own) - size + 1):
                 if own[at : at + size] == test[i : i + size]:
@@ -53,11 +56,22 @@ def test_spans_are_places_in_the_original_text(spark):
     assert spans == ["What is the capital of the old kingdom; and when was it founded by whom", "naïve"]
 
 
-def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
-    texts = odd_texts()[:30]
-    whole = decontamination.contamination_report(documents(spark, texts), benchmark(spark, ITEMS)).collect()
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
-    assert decontamination.contamination_report(documents(spark, texts), benchmark(spark, ITEMS)).collect() == whole
+@pytest.mark.parametrize("window", [1, 2, 3, 6, 13])
+def test_windows_of_any_size_in_texts_that_repeat_themselves(window, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SPLIT_BYTES", 7)
+    draw = random.Random(window)
+    texts = [" ".join(draw.choices("abc", weights=[8, 2, 1], k=draw.randrange(40))) for _ in range(60)]
+    items = [(str(i), text) for i, text in enumerate(texts[:12])]
+    finder = decontamination._Finder(items, window)
+    for text in texts:
+        n_words, spans, found = finder.search(text)
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert (n_words, sum(b - a for a, b in spans), len(found), digest) == expected(text, items, window)[:4]
+
+
+def test_a_word_of_the_benchmark_is_one_node():
+    finder = decontamination._Finder([("1", " ".join(f"word{i}" for i in range(7_000)))], 13)
+    assert finder.automaton.get_stats()["nodes_count"] == 7_001
 
 
 def test_empty_tables(spark):

@@ -95,12 +95,7 @@ def with_grad(hourly: DataFrame) -> DataFrame:
     """
     by_sat = Window.partitionBy("satellite_id").orderBy("interval_60_min")
     previous = F.lag("temperature_c").over(by_sat)
-    return hourly.select(
-        "satellite_id",
-        "interval_60_min",
-        "temperature_c",
-        F.round(F.col("temperature_c") - previous, 2).alias("grad"),
-    )
+    return hourly.select("*", F.round(F.col("temperature_c") - previous, 2).alias("grad"))
 
 
 def temperature_mart(canonical: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from satpulse.operators import grid, limits
+from satpulse.operators import grid, limits, peers
 from satpulse.operators.canonical import to_canonical
 from satpulse.sources import tables
 
@@ -21,3 +21,8 @@ def telemetry_resample(spark: SparkSession, tables_dir: str, max_gap: int = 300)
 def alert_limit_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many buckets fire at each of many limits, and how well they agree with WARNING flags."""
     return limits.limit_report(_canonical(spark, tables_dir))
+
+
+def similar_satellites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each satellite, the three whose temperatures move most like its own."""
+    return peers.similar_series(_canonical(spark, tables_dir))

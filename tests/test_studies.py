@@ -1,10 +1,10 @@
-"""Minute grid and alert limits, computed by hand on made-up telemetry."""
+"""Minute grid, alert limits and similar satellites, computed by hand on made-up telemetry."""
 
 import datetime as dt
 from decimal import Decimal
 
 from satpulse.functions import schema
-from satpulse.operators import grid, limits
+from satpulse.operators import grid, limits, peers
 
 NAN = float("nan")
 
@@ -53,3 +53,22 @@ def test_limits(spark):
     assert got["speed_too_low", Decimal("7.2")] == (1, 1, 1, 1, 3, 1)
     assert got["speed_too_high", Decimal("8.3")] == (1, 1, 1, 0, 3, 2)  # NaN is larger than any number
     assert {tuple(r)[2:] for r in limits.limit_report(rows.limit(0)).collect()} == {(0,) * 6}
+
+
+def test_similar_satellites_in_any_blocks(spark):
+    def curve(satellite, values, start=0):
+        return [sample(satellite, at(0) + dt.timedelta(hours=start + i), temperature=x) for i, x in enumerate(values)]
+
+    wave = [float(i * i % 11) for i in range(30)]
+    rows = canonical(spark, [
+        *curve("A", wave), *curve("B", [2 * x + 1 for x in wave]), *curve("C", [3 - x for x in wave]), *curve("D", wave),
+        *curve("flat", [0.1] * 30), *curve("short", wave[:23]), *curve("late", wave[:24], start=5000), *curve(None, wave),
+        *curve("late too", [NAN, *wave[1:25]], start=5000),
+    ])
+    for block in (1, 3, 200):
+        got = peers.similar_series(rows, peers=2, block=block).collect()
+        assert sorted((r.satellite_id, r.place, r.peer_id, r.similarity, r.shared_hours) for r in got) == [
+            ("A", 1, "B", 1.0, 30), ("A", 2, "D", 1.0, 30), ("B", 1, "A", 1.0, 30), ("B", 2, "D", 1.0, 30),
+            ("C", 1, "A", -1.0, 30), ("C", 2, "B", -1.0, 30), ("D", 1, "A", 1.0, 30), ("D", 2, "B", 1.0, 30),
+        ]
+    assert peers.similar_series(rows.limit(0)).collect() == []

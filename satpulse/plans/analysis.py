@@ -185,12 +185,20 @@ def satellite_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4)
     return learning.cluster_satellites(profiles, k=k)
 
 
-def warning_status_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the WARNING model on most satellites, save it, score the held-out ones."""
-    rows = tables.materialize(learning.warning_training_rows(_canonical(spark, tables_dir)), "warning-rows")
-    model = learning.train_warning_model(rows)
+def warning_status_classifier(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_task: int = 500_000
+) -> DataFrame:
+    """Train the WARNING model on most satellites, save it, score the held-out ones.
+
+    All training rows are used.  Training keeps them in memory and passes over
+    them for every level of every tree, so a task gets ``rows_per_task`` at most.
+    """
+    usable = learning.warning_training_rows(_canonical(spark, tables_dir))
+    path = tables.fresh_dir(spark, "warning-rows")
+    usable.write.option("maxRecordsPerFile", rows_per_task).parquet(path)
+    model = learning.train_warning_model(tables.read_by_file(spark, path, usable.schema))
     model.write().overwrite().save(f"{_out(spark, out_dir, 'warning-model')}/model")
-    return learning.score_warnings(model, rows)
+    return learning.score_warnings(model, spark.read.schema(usable.schema).parquet(path))
 
 
 def metric_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from satpulse.functions import schema
 
@@ -108,3 +109,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_by_file(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Read a Parquet table with a task of its own for each file, where small files otherwise share tasks.
+
+    For jobs that keep all rows of a task in memory: files of limited length
+    then limit what a task holds, however large the table is.  The settings
+    for it are made in a session of their own.
+    """
+    session = spark.newSession()
+    # Counting each file as a full task's share keeps a second one out.
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    return session.read.schema(columns).parquet(path)

@@ -7,7 +7,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from satpulse.operators import series
+from satpulse.functions import schema
+from satpulse.operators import learning, series
 from satpulse.operators.canonical import to_canonical
 from satpulse.plans import analysis
 from satpulse.sources import tables
@@ -136,3 +137,21 @@ def test_anomaly_scores_flag_glitches(spark, sf_mid):
     # Zero speed and temperatures far above the normal range are sensor glitches.
     glitches = flagged.where((F.col("speed_km_s") == 0) | (F.col("temperature_c") > 90)).count()
     assert glitches >= flagged.count() // 2
+
+
+def test_classifier_trains_on_every_row_in_tasks_of_limited_length(spark, out_dir, monkeypatch):
+    # Readings made up for the test: warm samples carry the flag.
+    made = [
+        (f"SAT-{i % 10}", f"2024-01-01T00:{i // 60 % 60:02d}:{i % 60:02d}", (500.0 + i % 7, 7.6, 28.0, float(i % 90), 1.0), status)
+        for i in range(2000)
+        for status in ["WARNING" if i % 90 > 60 else "NOMINAL"]
+    ]
+    spark.createDataFrame(made, schema.RAW).coalesce(1).write.parquet(f"{out_dir}/telemetry_raw.parquet")
+    given = []
+    train, estimator = learning.train_warning_model, learning.warning_estimator
+    monkeypatch.setattr(learning, "warning_estimator", lambda: estimator(max_iter=2))
+    monkeypatch.setattr(learning, "train_warning_model", lambda rows: given.append(rows) or train(rows))
+    scored = analysis.warning_status_classifier(spark, out_dir, rows_per_task=40)
+    assert scored.count() == 400
+    tasks = [r["count"] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) <= 40

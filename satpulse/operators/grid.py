@@ -46,7 +46,9 @@ def on_minutes(canonical: DataFrame, max_gap: int = 300) -> DataFrame:
     samples = leaves.groupBy("satellite_id", "ts").agg(*[_mean_of_distinct(F.col(x)).alias(x) for x in METRIC_FIELDS])
     own = floor_to(F.col("ts"), cell)
     cells = F.array_distinct(F.array(own, floor_to(plus_seconds(F.col("ts"), max_gap), cell)))
-    dealt = samples.select("*", F.unix_micros("ts").alias("at"), own.alias("own"), F.explode(cells).alias("cell"))
+    dealt = samples.select("satellite_id", F.unix_micros("ts").alias("at"), *METRIC_FIELDS, own.alias("own"), F.explode(cells).alias("cell"))
+    # Shuffled and sorted before the window adds its structs, which repeat every reading and time.
+    dealt = dealt.repartition("satellite_id", "cell").sortWithinPartitions("satellite_id", "cell", "at")
 
     earlier = Window.partitionBy("satellite_id", "cell").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
 

op8_near_duplicates, pipeline: compare sketches in code that the JVM can compile

Symptom: finding groups of near copies took 200 JVM CPU seconds a GB on 0.51 GB of documents, and two joins that return about 9,000 rows each took 39 of its CPU seconds.
Evidence: the test of two sketches was written out for each of 32 words, which made a generated method of 12,745 bytes. The JVM compiles none above 8,000 bytes, so every pair was interpreted, and again in every bucket that the two texts share.
Fix: the differing bits are counted with zip_with and aggregate, and the test that lets a pair meet in one bucket only now comes before the sketches. Pairs, links and groups stay the same.
Effect: at 0.6 GB of input CPU 532 -> 616 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 85 -> 85 MB; at 6 GB of input CPU 11718 -> 3672 s, shuffle 11.22 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 23.73 -> 23.73 GB, longest task 1152 -> 208 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 0.6 GB of input CPU 19590 -> 3682 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 1152 -> 300 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -160,7 +160,9 @@ def signatures(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 def sketches_allow(a: Column, b: Column, similar: float = SIMILAR) -> Column:
     """Whether two sets may be ``similar`` by their odd sketches."""
     size = BITS // 64
-    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, size)), F.bit_count(a[0].bitwiseXOR(b[0])))
+    # Written out for each word, this would be a method too long for the JVM to compile.
+    counts = F.zip_with(F.slice(a, 1, size), F.slice(b, 1, size), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(counts, F.lit(0), lambda total, x: total + x)
     apart = -BITS / 2 * F.log(F.greatest(1 - 2 * differing / BITS, F.lit(1 / BITS)))
     samples = a[size] + b[size]
     shared = (samples - apart) / 2
@@ -238,9 +240,9 @@ def _groups(members: DataFrame, ids: DataFrame, texts: DataFrame, similar: float
     hubs, reach = F.col("id") == F.col("hub"), 2
     while not members.isEmpty():
         chosen = members.where(hubs).select("bucket", *[F.col(x).alias(f"hub_{x}") for x in ("id", "group", "sketch", "bands")])
-        near = (F.col("group") != F.col("hub_group")) & sketches_allow(F.col("sketch"), F.col("hub_sketch"), similar)
-        # Near copies share most of their buckets, but meet in one of them only.
-        near &= F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("bucket")
+        # Similar texts share several buckets, but their sketches are compared in one of them only.
+        near = (F.col("group") != F.col("hub_group")) & (F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("bucket"))
+        near &= sketches_allow(F.col("sketch"), F.col("hub_sketch"), similar)
         met = members.join(tables.materialize(chosen, "hubs"), "bucket").where(near)
         pairs = met.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
         links = tables.materialize(confirmed(tables.materialize(pairs, "pairs"), texts, similar), "links")

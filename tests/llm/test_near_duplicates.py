@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -80,6 +81,14 @@ def test_sketches_keep_sets_at_the_limit_and_drop_unlike_ones(spark, similar):
         assert found.where(~near_duplicates.sketches_allow(found.a, found.b, similar)).count() == lost
 
 
+def test_the_jvm_can_compile_the_comparison_of_sketches(spark):
+    found = spark.createDataFrame([([0] * 34, [0] * 34)], "a array<long>, b array<long>")
+    found.where(near_duplicates.sketches_allow(found.a, found.b)).createOrReplaceTempView("sketch_pairs")
+    code = spark.sql("EXPLAIN CODEGEN SELECT * FROM sketch_pairs").first()[0]
+    assert "WholeStageCodegen subtrees" in code
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))  # longer methods are interpreted
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = documents(spark, [text, "other", text.upper(), None, None, text])
